@@ -72,18 +72,21 @@ def table_health(tables: Tables) -> DataFrame:
             F.count_if(F.col(key).isNull()).alias("null_keys"),
             (F.count(key) - F.count_distinct(key)).alias("repeated_keys"),
         )
-        if link is None:
-            orphans = df.sparkSession.range(1).select(F.lit(0).cast("long").alias("orphans"))
-        else:
+        stats = stats.select("*", F.lit(0).cast("long").alias("orphans"))
+        if link is not None:
             if table == "activities":
                 # A row counts once even when both of its links dangle.
                 bad = _unmatched_either(df, tables)
             else:
                 bad = _unmatched(df, link, tables[other], other_key)
-            orphans = bad.agg(F.count(F.lit(1)).alias("orphans"))
-        parts.append(stats.crossJoin(orphans).select(F.lit(table).alias("table_name"), "rows",
-                                                     "null_keys", "repeated_keys", "orphans"))
-    return reduce(DataFrame.unionByName, parts)
+            zero = F.lit(0).cast("long")
+            orphans = bad.agg(zero.alias("rows"), zero.alias("null_keys"), zero.alias("repeated_keys"),
+                              F.count(F.lit(1)).alias("orphans"))
+            stats = stats.unionByName(orphans)
+        parts.append(stats.select(F.lit(table).alias("table_name"), "rows", "null_keys",
+                                  "repeated_keys", "orphans"))
+    return (reduce(DataFrame.unionByName, parts).groupBy("table_name")
+            .agg(*[F.sum(c).cast("long").alias(c) for c in ("rows", "null_keys", "repeated_keys", "orphans")]))
 
 
 def _unmatched_either(activities_df: DataFrame, tables: Tables) -> DataFrame:
