@@ -120,9 +120,14 @@ def measurements_from_tables(tables, family: str | None = None) -> DataFrame:
 
 
 def family_predicate(family: str) -> Column:
-    """Path contains the family fragment, ignoring ASCII case only."""
+    """Path contains the family fragment, ignoring the case of ASCII letters only."""
     fragment = FAMILY_PATHS[family]
-    return F.col("protein_class_desc").ilike(f"%{fragment}%")
+    return ascii_lower(F.col("protein_class_desc")).contains(fragment)
+
+
+def ascii_lower(col: Column) -> Column:
+    """Lower-case A-Z only; every other character, non-ASCII letters included, is kept."""
+    return F.translate(col, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def family_filter(df: DataFrame, family: str | None) -> DataFrame:

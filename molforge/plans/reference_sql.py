@@ -38,10 +38,10 @@ JOIN ({PARENT_STRUCTURES_SQL}) p ON q.molregno = p.molregno
 
 FAMILY_MEASUREMENTS_SQL = f"""
 SELECT 'kinase' AS family, * FROM ({JOINED_MEASUREMENTS_SQL}) j
-WHERE lower(protein_class_desc) LIKE '%enzyme  kinase  protein kinase%'
+WHERE translate(protein_class_desc, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') LIKE '%enzyme  kinase  protein kinase%'
 UNION ALL
 SELECT 'gpcr' AS family, * FROM ({JOINED_MEASUREMENTS_SQL}) j
-WHERE lower(protein_class_desc) LIKE '%membrane receptor  7tm%'
+WHERE translate(protein_class_desc, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') LIKE '%membrane receptor  7tm%'
 """
 
 BEST_MEASUREMENTS_SQL = f"""
