@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from molforge.functions import smiles as S
-from molforge.session import checkpoint_dir
+from molforge.session import checkpoint_dir, limit_plan_strings
 
 VALIDATION_REASONS = ["empty", "unknown_token", "unbalanced_branch", "unpaired_ring_label",
                       "excess_valence"]
@@ -101,6 +101,7 @@ class MoleculeGraphs:
     def _cut(self, df: DataFrame) -> DataFrame:
         """Materialize into the shared checkpoint folder: later tables read it back instead
         of re-running the token windows, and a lost executor recomputes only from here."""
+        limit_plan_strings(df.sparkSession)
         if not self.checkpoint:
             return df
         checkpoint_dir(df.sparkSession)

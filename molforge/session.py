@@ -62,3 +62,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def limit_plan_strings(spark: SparkSession, length: int = 200_000) -> None:
+    """Cap the text kept for each plan. Structure plans are deep, and the full text of
+    every executed plan would otherwise be built on the driver."""
+    if spark.conf.get("spark.sql.maxPlanStringLength", None) in (None, "2147483632", "2147483632b"):
+        spark.conf.set("spark.sql.maxPlanStringLength", str(length))
