@@ -143,3 +143,25 @@ def ingest_source_tables(spark: SparkSession, location: str) -> DataFrame:
     """Copy the nine curation tables to parquet and report row, key and link health."""
     ingest_tables(spark, location, output_dir(spark, "ingested"))
     return table_health(Tables(spark, location))
+
+
+def fold_assignment(spark: SparkSession, location: str, k: int = 5, seed: int = 0) -> DataFrame:
+    from molforge.operators.splits import assign_folds
+
+    return assign_folds(training_set(spark, location).training, k, seed)
+
+
+def fold_split(spark: SparkSession, location: str, f: int = 0, k: int = 5, seed: int = 0) -> DataFrame:
+    from molforge.operators.splits import fold_split as split
+
+    return split(fold_assignment(spark, location, k, seed), f)
+
+
+def batch_assignment(spark: SparkSession, location: str, f: int = 0, split: str = "train",
+                     k: int = 5, seed: int = 0) -> DataFrame:
+    """Mini-batches of one split: 32 molecules over 3 epochs for train, 1000 over 1 for test."""
+    from molforge.operators.splits import assign_batches
+
+    part = fold_split(spark, location, f, k, seed).filter(F.col("split") == split)
+    size, epochs = (32, 3) if split == "train" else (1000, 1)
+    return assign_batches(part, size, epochs, seed).select("molregno", F.col("epoch").cast("int"), "batch")
