@@ -8,16 +8,16 @@ training molecule and weight 0.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molforge.operators import curation as C
 from molforge.operators import labels as L
 from molforge.operators.chemistry import MoleculeGraphs
+from molforge.session import checkpoint_dir, limit_plan_strings
 from molforge.sources import io
 
 FEATURIZER = "molforge-circular-v1"
@@ -36,18 +36,19 @@ class TrainingSet:
     fp_size: int = 1024
     release: int | None = None
     persist: bool = True
-    _held: list = field(default_factory=list)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        if self.persist:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._held.append(df)
-        return df
+        """Write a reused table to the shared checkpoint folder and read it back: later
+        plans start from the files (short lineage, small plans, no executor memory held),
+        and a lost executor recomputes nothing before this point."""
+        if not self.persist:
+            return df
+        checkpoint_dir(df.sparkSession)
+        limit_plan_strings(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     def release_cache(self) -> None:
-        for df in self._held:
-            df.unpersist()
-        self._held.clear()
+        """Nothing is held in memory; checkpoint files live in the checkpoint folder."""
 
     @cached_property
     def best(self) -> DataFrame:

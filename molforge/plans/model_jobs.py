@@ -89,8 +89,9 @@ def cv_predictions(ts: TrainingSet, k: int = 5, seed: int = 0, **settings) -> Da
     scored = N.score(spark, params, test_rows, ts.fp_size)
     probs = _explode_scores(scored, ts.tasks)
     observed = observed_labels(ts.label_vectors, ts.tasks)
-    return (observed.join(probs, ["molregno", "task_idx", "target_public_id"])
-            .select("molregno", "target_public_id", F.col("model_id").alias("fold"), "label", "proba"))
+    out = (observed.join(probs, ["molregno", "task_idx", "target_public_id"])
+           .select("molregno", "target_public_id", F.col("model_id").alias("fold"), "label", "proba"))
+    return out.checkpoint(eager=True)
 
 
 def cross_validated_predictions(spark: SparkSession, location: str, k: int = 5, seed: int = 0) -> DataFrame:
@@ -111,7 +112,7 @@ def cross_validate_multitask(spark: SparkSession, location: str, k: int = 5, see
     ts = training_set(spark, location)
     if k <= 0:
         return spark.createDataFrame([], "fold int, metric string, value double")
-    preds = cv_predictions(ts, k, seed).persist()
+    preds = cv_predictions(ts, k, seed)
     batches = fold_batches(assign_folds(ts.training, k, seed), seed)
     cells = preds.join(batches.select("molregno", "batch"), "molregno")
     metrics = E.batch_averaged(cells, ["fold"], "batch").select(F.col("fold").cast("int"), "metric", "value")
