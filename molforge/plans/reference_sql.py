@@ -110,3 +110,26 @@ CURATION_SQL = {
     "targets_with_documents": TARGETS_WITH_DOCUMENTS_SQL,
     "target_evidence_summary": TARGET_EVIDENCE_SUMMARY_SQL,
 }
+
+ELIGIBLE_LABELLED_PAIRS_SQL = f"""
+SELECT l.doc_id, l.standard_value, l.molregno, l.canonical_smiles, l.tid, l.target_public_id,
+       l.protein_class_desc, l.active
+FROM ({LABELLED_PAIRS_SQL}) l
+WHERE l.target_public_id IN (SELECT target_public_id FROM ({TARGET_EVIDENCE_SUMMARY_SQL}) e)
+"""
+
+TASK_INDEX_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY CAST(target_public_id AS BLOB)) - 1 AS INTEGER) AS task_idx,
+       target_public_id
+FROM ({TARGET_EVIDENCE_SUMMARY_SQL}) e
+"""
+
+DISTINCT_STRUCTURES_SQL = f"""
+SELECT DISTINCT molregno, canonical_smiles FROM ({ELIGIBLE_LABELLED_PAIRS_SQL}) p
+"""
+
+TRAINING_SQL = {
+    "eligible_labelled_pairs": ELIGIBLE_LABELLED_PAIRS_SQL,
+    "task_index": TASK_INDEX_SQL,
+    "distinct_structures": DISTINCT_STRUCTURES_SQL,
+}
