@@ -199,15 +199,20 @@ class MoleculeGraphs:
         when it lies on one of these cycles, so climbing parent pointers from both ends of
         every closure to their lowest common ancestor marks all ring bonds. Parent arrays
         are per molecule and the climb is a JVM-side array fold.
+
+        The parent array (``-1`` for the first atom of each piece) is the output of a
+        grouping, so the optimizer cannot inline its construction into the climb and
+        each climb step is one array read.
         """
         mid = self.id_col
         b = self.bonds
-        n_atoms = self.atoms.groupBy(mid).agg(F.count(F.lit(1)).cast("int").alias("n"))
-        parents = (b.filter(~F.col("closure")).groupBy(mid)
-                   .agg(F.map_from_entries(F.collect_list(F.struct("dst", "src"))).alias("pmap")))
+        chain = b.filter(~F.col("closure")).select(mid, F.col("dst").alias("atom_idx"), F.col("src").alias("parent"))
+        parents = (self.atoms.select(mid, "atom_idx").join(chain, [mid, "atom_idx"], "left")
+                   .groupBy(mid)
+                   .agg(F.transform(F.array_sort(F.collect_list(F.struct(
+                       "atom_idx", F.coalesce("parent", F.lit(-1)).alias("p")))), lambda x: x["p"]).alias("parents")))
         closures = b.filter(F.col("closure")).select(mid, F.col("src").alias("a"), F.col("dst").alias("b"))
-        climb = (closures.join(parents, mid, "left").join(n_atoms, mid)
-                 .withColumn("parents", F.expr("transform(sequence(0, n - 1), i -> coalesce(element_at(pmap, i), -1))"))
+        climb = (closures.join(parents, mid)
                  .withColumn("cb", F.expr(
                      "aggregate(sequence(0, b), named_struct('x', b, 'path', cast(array() as array<int>)),"
                      " (acc, i) -> if(acc.x > a, named_struct('x', element_at(parents, acc.x + 1),"
