@@ -133,3 +133,21 @@ TRAINING_SQL = {
     "task_index": TASK_INDEX_SQL,
     "distinct_structures": DISTINCT_STRUCTURES_SQL,
 }
+
+RELEASE_TARGET_LISTS_SQL = """
+WITH lists AS (
+  SELECT CAST(release AS INTEGER) AS release, CAST(body AS JSON) AS j FROM release_files WHERE kind = 'targets'
+), cells AS (
+  SELECT release, j, unnest(range(CAST(json_array_length(j) AS BIGINT))) AS i FROM lists
+), ids AS (
+  SELECT release, CAST(i AS INTEGER) AS task_idx, json_extract_string(j, '$[' || i || ']') AS target_public_id
+  FROM cells
+)
+SELECT release, task_idx, target_public_id,
+       EXISTS (SELECT 1 FROM target_dictionary t WHERE t.public_id = ids.target_public_id) AS known
+FROM ids
+"""
+
+RELEASE_SQL = {
+    "release_target_lists": RELEASE_TARGET_LISTS_SQL,
+}
