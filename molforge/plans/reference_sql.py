@@ -148,6 +148,20 @@ SELECT release, task_idx, target_public_id,
 FROM ids
 """
 
+RELEASE_TARGET_CHANGES_SQL = f"""
+WITH ids AS (SELECT DISTINCT release, target_public_id FROM ({RELEASE_TARGET_LISTS_SQL}) l),
+rel AS (SELECT release, lag(release) OVER (ORDER BY release) AS prev FROM (SELECT DISTINCT release FROM ids) r)
+SELECT r.release, c.target_public_id, 'added' AS change
+FROM rel r JOIN ids c ON c.release = r.release
+WHERE r.prev IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ids p WHERE p.release = r.prev AND p.target_public_id = c.target_public_id)
+UNION ALL
+SELECT r.release, p.target_public_id, 'removed' AS change
+FROM rel r JOIN ids p ON p.release = r.prev
+WHERE NOT EXISTS (SELECT 1 FROM ids c WHERE c.release = r.release AND c.target_public_id = p.target_public_id)
+"""
+
 RELEASE_SQL = {
     "release_target_lists": RELEASE_TARGET_LISTS_SQL,
+    "release_target_changes": RELEASE_TARGET_CHANGES_SQL,
 }

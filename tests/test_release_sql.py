@@ -14,3 +14,9 @@ from compare import assert_same_rows, duck
 def test_release_target_lists_match_sql(spark, data_dir, scale):
     loc = os.path.join(data_dir, scale)
     assert_same_rows(rj.release_target_lists(spark, loc), duck(loc, R.RELEASE_SQL["release_target_lists"]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_release_target_changes_match_sql(spark, data_dir, scale):
+    loc = os.path.join(data_dir, scale)
+    assert_same_rows(rj.release_target_changes(spark, loc), duck(loc, R.RELEASE_SQL["release_target_changes"]))
