@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
+_SHIPPED: set[str] = set()
 
 
 def build_session(master: str | None = None, app_name: str = "molforge",
@@ -39,15 +41,17 @@ def build_session(master: str | None = None, app_name: str = "molforge",
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the package importable on executors started from another directory."""
-    conf = spark.sparkContext.getConf()
-    if conf.get("spark.master", "").startswith("local"):
-        return
-    archive = os.path.join(tempfile.mkdtemp(prefix="molforge-zip-"), "molforge")
-    import shutil
+    """Make this package importable on the session's executors, wherever they started.
 
-    path = shutil.make_archive(archive, "zip", os.path.dirname(_PACKAGE_DIR), "molforge")
-    spark.sparkContext.addPyFile(path)
+    Every function that creates Python tasks calls this first. The archive is added once
+    per Spark application.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    folder = tempfile.mkdtemp(prefix="molforge-zip-")
+    context.addPyFile(shutil.make_archive(os.path.join(folder, "molforge"), "zip", os.path.dirname(_PACKAGE_DIR), "molforge"))
+    _SHIPPED.add(context.applicationId)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
