@@ -50,7 +50,7 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray, threshold: int) -> np.n
     return np.concatenate([rare, pairs[:2 * len(tokens) * (100 - threshold) // 100 - 2 * len(rare) + 1]])
 
 
-def _frequent_shingles(texts: DataFrame, n: int, least: int = 4, most: int = 500_000) -> np.ndarray:
+def _frequent_shingles(texts: DataFrame, n: int, least: int = 2, most: int = 2_000_000) -> np.ndarray:
     """Sorted hashes of the ``most`` most frequent shingles, counted over all texts.
 
     A shingle that less than ``least`` of an Arrow batch's texts have isn't counted there, so that
@@ -88,7 +88,32 @@ def link_texts(df: DataFrame, text: str = "text", key: str = "doc_id", threshold
     ship_package(spark)
     checkpoint_dir(spark)
     rows = df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    frequent = spark.sparkContext.broadcast(_frequent_shingles(rows.select("text"), n))
+    texts, groups = _candidates(rows, threshold, n)
+    sets = _stored_sets(rows, texts, groups, n)
+
+    compared = links = spark.createDataFrame([], "a long, b long")
+    connected = spark.createDataFrame([], "node long, component long")
+    for step in range(3):
+        pairs = _unconnected(groups, connected, threshold, step).join(compared, ["a", "b"], "left_anti").checkpoint()
+        if pairs.isEmpty():
+            continue
+        compared = compared.unionAll(pairs)
+        links = links.unionAll(_similar(pairs, sets, threshold).checkpoint())
+        connected = connected_components(links)
+
+    known = texts.join(connected, texts["id"] == connected["node"], "left").select("key", "n", F.coalesce("component", "id").alias("component"))
+    first = known.where("key IS NOT NULL AND n > 0").groupBy("component").agg(F.min("key").alias("first"))
+    linked = F.when(F.col("n") > 0, F.col("first")).otherwise(F.col("key"))
+    return known.join(first, "component", "left").select(
+        F.col("key").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("key").isNotNull(), linked).alias("component_id"))
+
+
+def _candidates(rows: DataFrame, threshold: int, n: int) -> tuple[DataFrame, DataFrame]:
+    """Each text's key, set size ``n`` and set ``id``; and which sets have which shared signature.
+
+    Exact copies are set aside first, so only signatures of different sets count as shared.
+    """
+    frequent = rows.sparkSession.sparkContext.broadcast(_frequent_shingles(rows.select("text"), n))
 
     def sign(column: pa.Array) -> pa.Array:
         known = frequent.value
@@ -103,47 +128,47 @@ def link_texts(df: DataFrame, text: str = "text", key: str = "doc_id", threshold
         return pa.StructArray.from_arrays([pa.array([size for size, _, _ in found], pa.int64()), pa.array(ids), pa.ListArray.from_arrays(pa.array(ends), pa.array(signs))],
                                           ["n", "id", "signs"])
 
-    def store(column: pa.Array) -> pa.Array:
-        sets = list(text_sets(column, n))
-        ids = np.concatenate([np.zeros(0, np.uint64), *map(set_id, sets)]).view(np.int64)
-        return pa.StructArray.from_arrays([pa.array(ids), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["id", "tokens"])
-
     signed = (rows.select("key", F.arrow_udf(sign, "struct<n: long, id: long, signs: array<long>>")("text").alias("s"))
               .select("key", "s.*").checkpoint())
     comparable = signed.where("key IS NOT NULL AND n > 0")
-    postings = comparable.select(F.explode("signs").alias("sign"), "id", "n")
-    shared = postings.groupBy("sign").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("sign")
-    groups = postings.join(shared, "sign").distinct().checkpoint()
-    examples = comparable.join(groups.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min("key").alias("key")).select("key").distinct().checkpoint()
-    sets = (rows.join(broadcast_if_small(examples), "key", "left_semi")
-            .select(F.arrow_udf(store, "struct<id: long, tokens: array<long>>")("text").alias("s")).select("s.*")
-            .dropDuplicates(["id"]).checkpoint())
+    copied = comparable.groupBy("id").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    copies = comparable.select("id", "key").join(copied, "id").where("key != first").select("id", "key").distinct().checkpoint()
+    single = comparable.join(broadcast_if_small(copies), ["id", "key"], "left_anti")
+    postings = single.select(F.explode("signs").alias("sign"), "id", "n")
+    shared = postings.groupBy("sign").count().where("count > 1").select("sign").checkpoint()
+    groups = postings.join(broadcast_if_small(shared), "sign").distinct().checkpoint()
+    return signed.select("key", "n", "id").checkpoint(), groups
 
-    links = connected = None
-    for step in range(3):
-        pairs = _unconnected(groups, connected, threshold, step)
-        found = _similar(pairs, sets, threshold).checkpoint()
-        links = found if links is None else links.unionAll(found)
-        connected = connected_components(links)
 
-    known = signed.join(connected, signed["id"] == connected["node"], "left").select("key", "n", F.coalesce("component", "id").alias("component"))
-    first = known.where("key IS NOT NULL AND n > 0").groupBy("component").agg(F.min("key").alias("first"))
-    linked = F.when(F.col("n") > 0, F.col("first")).otherwise(F.col("key"))
-    return known.join(first, "component", "left").select(
-        F.col("key").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("key").isNotNull(), linked).alias("component_id"))
+def _stored_sets(rows: DataFrame, texts: DataFrame, groups: DataFrame, n: int) -> DataFrame:
+    """The sets that share a signature with another: ``id`` and ``tokens``.
 
+    Half of each hash is enough to compare two sets. It never loses a shared token, and takes
+    two tokens for one about once in ten thousand pairs of sets with 500 tokens.
+    """
+    def store(column: pa.Array) -> pa.Array:
+        sets = list(text_sets(column, n))
+        ids = np.concatenate([np.zeros(0, np.uint64), *map(set_id, sets)]).view(np.int64)
+        tokens = [s.astype(np.uint32).view(np.int32) for s in sets]
+        return pa.StructArray.from_arrays([pa.array(ids), pa.array(tokens, pa.list_(pa.int32()))], ["id", "tokens"])
 
-def _unconnected(groups: DataFrame, connected: DataFrame | None, threshold: int, step: int) -> DataFrame:
+    examples = (texts.join(groups.select("id").distinct(), "id", "left_semi").where("key IS NOT NULL")
+                .groupBy("id").agg(F.min("key").alias("key")).select("key").distinct().checkpoint())
+    sets = (rows.join(broadcast_if_small(examples), "key", "left_semi")
+            .select(F.arrow_udf(store, "struct<id: long, tokens: array<int>>")("text").alias("s")).select("s.*").checkpoint())
+    if sets.count() > sets.select("id").distinct().count():  # only if keys are repeated
+        sets = sets.dropDuplicates(["id"]).checkpoint()
+    return sets
+
+
+def _unconnected(groups: DataFrame, connected: DataFrame, threshold: int, step: int) -> DataFrame:
     """Pairs (``a`` < ``b``) of sets that share a signature but no component.
 
     The first two steps pair each group's members with one of them, another in each step. The
     last step gives all pairs that are left.
     """
-    if connected is None:
-        members = groups.withColumn("component", F.col("id"))
-    else:
-        members = (groups.join(connected, groups["id"] == connected["node"], "left")
-                   .select("sign", "id", "n", F.coalesce("component", "id").alias("component")))
+    members = (groups.join(connected, groups["id"] == connected["node"], "left")
+               .select("sign", "id", "n", F.coalesce("component", "id").alias("component")))
     leader = members.groupBy("sign").agg(F.min(F.struct(F.xxhash64("id", F.lit(step)), "id", "n", "component")).alias("leader"))
     others = members.join(leader, "sign").where("component != leader.component")
     if step < 2:
@@ -157,7 +182,8 @@ def _unconnected(groups: DataFrame, connected: DataFrame | None, threshold: int,
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The pairs whose sets are as similar as asked."""
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("left")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("right")), "b"))
+    pairs = broadcast_if_small(pairs)
+    left, right = (sets.join(pairs, sets["id"] == pairs[end]).select("a", "b", F.col("tokens").alias(name)) for end, name in (("a", "left"), ("b", "right")))
+    both = left.join(right, ["a", "b"])  # by pair, so that a set in many pairs is spread over all tasks
     shared = F.size(F.array_intersect("left", "right"))
     return both.where(100 * shared >= threshold * (F.size("left") + F.size("right") - shared)).select("a", "b")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
     """Mark a table of a few numbers per row for broadcast if it has ``most_rows`` rows at most
-    (some 30 MB); a longer one is joined as Spark sees fit. Counts the rows, so pass a stored table."""
+    (some 100 MB); a longer one is joined as Spark sees fit. Counts the rows, so pass a stored table."""
     return F.broadcast(df) if df.count() <= most_rows else df
 
 
