@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molforge.llm.joins import broadcast_if_small, connected_components
+from molforge.llm.joins import broadcast_if_small, connected_components, stored
 from molforge.llm.words import LOWER, mix, shingle_sets, slices, split_words, text_bytes
 from molforge.session import checkpoint_dir, ship_package
 
@@ -77,10 +77,8 @@ def link_texts(df: DataFrame, text: str = "text", key: str = "doc_id", threshold
     without words, null ones included, are linked with nothing. Rows without a key have no
     component and link nothing. Repeated rows are in one component.
 
-    Texts with equal sets count as one. Sets that share a signature are candidates, and every
-    two candidates that aren't yet known to be connected are compared in full. As a group
-    of near copies may be large, its members are first compared with a few of them; that
-    connects nearly all, so that few pairs are left.
+    Texts with equal sets count as one. Sets that share a signature are candidates, and
+    candidates that aren't yet known to be connected are compared in full.
     """
     if not 67 <= threshold <= 100:
         raise ValueError("threshold must be from 67 to 100 percent")
@@ -91,16 +89,7 @@ def link_texts(df: DataFrame, text: str = "text", key: str = "doc_id", threshold
     texts, groups = _candidates(rows, threshold, n)
     sets = _stored_sets(rows, texts, groups, n)
 
-    compared = links = spark.createDataFrame([], "a long, b long")
-    connected = spark.createDataFrame([], "node long, component long")
-    for step in range(3):
-        pairs = _unconnected(groups, connected, threshold, step).join(compared, ["a", "b"], "left_anti").checkpoint()
-        if pairs.isEmpty():
-            continue
-        compared = compared.unionAll(pairs)
-        links = links.unionAll(_similar(pairs, sets, threshold).checkpoint())
-        connected = connected_components(links)
-
+    connected = _connect(groups, sets, threshold)
     known = texts.join(connected, texts["id"] == connected["node"], "left").select("key", "n", F.coalesce("component", "id").alias("component"))
     first = known.where("key IS NOT NULL AND n > 0").groupBy("component").agg(F.min("key").alias("first"))
     linked = F.when(F.col("n") > 0, F.col("first")).otherwise(F.col("key"))
@@ -110,6 +99,7 @@ def link_texts(df: DataFrame, text: str = "text", key: str = "doc_id", threshold
 
 def _candidates(rows: DataFrame, threshold: int, n: int) -> tuple[DataFrame, DataFrame]:
     """Each text's key, set size ``n`` and set ``id``; and which sets have which shared signature.
+    The ``weight`` of a set is the number of its shared signatures.
 
     Exact copies are set aside first, so only signatures of different sets count as shared.
     """
@@ -137,7 +127,11 @@ def _candidates(rows: DataFrame, threshold: int, n: int) -> tuple[DataFrame, Dat
     postings = single.select(F.explode("signs").alias("sign"), "id", "n")
     shared = postings.groupBy("sign").count().where("count > 1").select("sign").checkpoint()
     groups = postings.join(broadcast_if_small(shared), "sign").distinct().checkpoint()
-    return signed.select("key", "n", "id").checkpoint(), groups
+    # Near copies share many signatures; one is enough for all that the same sets share.
+    alike = (groups.groupBy("sign").agg(F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
+             .groupBy("x", "y").agg(F.min("sign").alias("sign")).select("sign"))
+    central = groups.groupBy("id").agg(F.count(F.lit(1)).alias("weight"))
+    return signed.select("key", "n", "id").checkpoint(), groups.join(alike, "sign").join(central, "id").checkpoint()
 
 
 def _stored_sets(rows: DataFrame, texts: DataFrame, groups: DataFrame, n: int) -> DataFrame:
@@ -161,23 +155,41 @@ def _stored_sets(rows: DataFrame, texts: DataFrame, groups: DataFrame, n: int) -
     return sets
 
 
-def _unconnected(groups: DataFrame, connected: DataFrame, threshold: int, step: int) -> DataFrame:
-    """Pairs (``a`` < ``b``) of sets that share a signature but no component.
+def _connect(groups: DataFrame, sets: DataFrame, threshold: int, steps: int = 4) -> DataFrame:
+    """Components (``node``, ``component``) of all sets in ``groups`` that are similar enough.
 
-    The first two steps pair each group's members with one of them, another in each step. The
-    last step gives all pairs that are left.
+    In each step the member of each group that shares most signatures, for near copies the one
+    with the fewest changes, is compared with all others that it isn't yet connected to, and
+    leaves the group. Groups whose members are all connected are done, so a
+    large group of near copies takes few steps and few pairs. After the last step the few
+    members that are left are compared with each other.
     """
-    members = (groups.join(connected, groups["id"] == connected["node"], "left")
-               .select("sign", "id", "n", F.coalesce("component", "id").alias("component")))
-    leader = members.groupBy("sign").agg(F.min(F.struct(F.xxhash64("id", F.lit(step)), "id", "n", "component")).alias("leader"))
-    others = members.join(leader, "sign").where("component != leader.component")
-    if step < 2:
-        pairs = others.select("id", "n", F.col("leader.id").alias("id2"), F.col("leader.n").alias("n2"))
-    else:
-        right = members.select("sign", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("component").alias("component2"))
-        pairs = others.join(right, "sign").where("component != component2")
-    return (pairs.where(100 * F.least("n", "n2") >= threshold * F.greatest("n", "n2"))
-            .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct())
+    spark = groups.sparkSession
+    compared = links = spark.createDataFrame([], "a long, b long")
+    connected = spark.createDataFrame([], "node long, component long")
+    for step in range(steps + 1):
+        members = (groups.join(connected, groups["id"] == connected["node"], "left")
+                   .select("sign", "id", "n", "weight", F.coalesce("component", "id").alias("component")))
+        first = F.max(F.struct("weight", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("component").alias("component2")))
+        leaders = (members.groupBy("sign").agg(first.alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low < high").select("sign", "leader.id2", "leader.n2", "leader.component2"))
+        if step == steps:
+            members = stored(members.join(leaders.select("sign"), "sign", "left_semi"))
+            leaders = members.select("sign", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("component").alias("component2"))
+        met = members.join(leaders, "sign")
+        if step < steps:
+            met = stored(met)
+            groups = met.where("id != id2").select("sign", "id", "n", "weight")
+        pairs = stored(met.where("component != component2").where(100 * F.least("n", "n2") >= threshold * F.greatest("n", "n2"))
+                       .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
+                       .join(compared, ["a", "b"], "left_anti"))
+        if not pairs.isEmpty():
+            compared = compared.unionAll(pairs)
+            links = links.unionAll(stored(_similar(pairs, sets, threshold)))
+            connected = connected_components(links)
+        if groups.isEmpty():
+            break
+    return connected
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:

@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from molforge.session import checkpoint_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write a table under the session's checkpoint folder and read it back. In loops this is better
+    than ``checkpoint()``, after which Spark still carries along what it knew of all earlier steps."""
+    path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def broadcast_if_small(df: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
     """Mark a table of a few numbers per row for broadcast if it has ``most_rows`` rows at most
@@ -21,13 +33,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     nodes. A node with very many links is no problem, as only minima are gathered.
     """
     both = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
-    edges = both.where("a != b").distinct().checkpoint()
+    labels = stored(both.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")))
+    edges = stored(both.where("a != b").distinct())
     while not edges.isEmpty():
-        merged = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("into")).checkpoint()
-        labels = (labels.join(merged, labels["component"] == merged["a"], "left")
-                  .select("node", F.coalesce("into", "component").alias("component")).checkpoint())
+        merged = stored(edges.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("into")))
+        labels = stored(labels.join(merged, labels["component"] == merged["a"], "left")
+                        .select("node", F.coalesce("into", "component").alias("component")))
         ends = merged.select(F.col("a").alias("b"), F.col("into").alias("other"))
-        edges = (edges.join(merged, "a").join(ends, "b").select(F.col("into").alias("a"), F.col("other").alias("b"))
-                 .where("a != b").distinct().checkpoint())
+        edges = stored(edges.join(merged, "a").join(ends, "b").select(F.col("into").alias("a"), F.col("other").alias("b"))
+                       .where("a != b").distinct())
     return labels
