@@ -101,13 +101,14 @@ def fit_weights(texts: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray,
 
 
 def train(df: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic",
-          per_class: int = 10_000, most_grams: int = 50_000) -> ToxicityModel:
+          per_class: int = 10_000, most_grams: int = 20_000) -> ToxicityModel:
     """Fit a model on the texts of ``df`` whose ``key`` has a 0 or 1 in ``labels``.
 
     At most ``per_class`` labels of either class are used, chosen by a hash of the key, so
     the label table that is sent to every executor is small. The executors count in how
-    many texts of either class each n-gram stands; the ``most_grams`` with the clearest
-    difference become features. If one class is missing, every text scores the share of
+    many texts of either class each n-gram stands. Of those that one class has e times as often
+    as the other, the ``most_grams`` with the clearest difference become features; common n-grams
+    that tell little would fill the driver's memory. If one class is missing, every text scores the share of
     toxic labels (0 without labels).
     """
     spark = df.sparkSession
@@ -133,7 +134,7 @@ def train(df: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     # Count ratios are smoothed by one text of either class; their standard error grows as counts shrink.
     ratio = F.log((F.col("toxic") + 1) / (toxic + 2.0)) - F.log((F.col("clean") + 1) / (clean + 2.0))
     clear = F.abs(ratio) / F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))
-    best = (counts.select("gram", ratio.alias("ratio"), clear.alias("clear")).where("clear > 3")
+    best = (counts.select("gram", ratio.alias("ratio"), clear.alias("clear")).where("clear > 3 AND abs(ratio) > 1")
             .orderBy(F.desc("clear"), "gram").limit(most_grams).toArrow())
     grams = best["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
