@@ -194,7 +194,7 @@ def _connect(groups: DataFrame, sets: DataFrame, threshold: int, steps: int = 4)
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The pairs whose sets are as similar as asked."""
-    pairs = broadcast_if_small(pairs)
+    pairs = broadcast_if_small(pairs, 500_000)
     left, right = (sets.join(pairs, sets["id"] == pairs[end]).select("a", "b", F.col("tokens").alias(name)) for end, name in (("a", "left"), ("b", "right")))
     both = left.join(right, ["a", "b"])  # by pair, so that a set in many pairs is spread over all tasks
     shared = F.size(F.array_intersect("left", "right"))
