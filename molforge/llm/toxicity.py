@@ -48,16 +48,21 @@ def text_grams(column: pa.Array, known: np.ndarray | None = None) -> Iterator[np
         yield from (pairs[a:b] % len(known) for a, b in zip(ends[:-1], ends[1:]))
 
 
-def _class_counts(labels: pa.Array, column: pa.Array) -> pa.Table:
-    """How many texts of either class have each n-gram."""
+def _class_counts(labels: pa.Array, column: pa.Array, rows: int = 500) -> pa.Table:
+    """How many texts of either class have each n-gram. Some texts at a time are counted and added
+    up, as the n-grams of a whole batch fill much memory."""
     toxic = labels.to_numpy(zero_copy_only=False) == 1
-    sides = []
-    for side in (toxic, ~toxic):
-        found = [g for g, of in zip(text_grams(column), side) if of]
-        sides.append(np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
-    grams = np.concatenate([s[0] for s in sides]).view(np.int64)
-    zeros = [np.zeros(len(s[0]), np.int64) for s in sides]
-    return pa.table({"gram": grams, "toxic": np.concatenate([sides[0][1], zeros[1]]), "clean": np.concatenate([zeros[0], sides[1][1]])})
+    known, counts = np.zeros(0, np.uint64), np.zeros((2, 0), np.int64)
+    for a in range(0, len(column), rows):
+        grams = list(text_grams(column[a:a + rows]))
+        of = np.repeat(toxic[a:a + rows], [len(g) for g in grams])
+        every = np.concatenate([known, *grams])
+        every, place = np.unique(every, return_inverse=True)
+        old, new = place[:len(known)], place[len(known):]
+        added = np.array([np.bincount(new[of == side], minlength=len(every)) for side in (True, False)])
+        added[:, old] += counts
+        known, counts = every, added
+    return pa.table({"gram": known.view(np.int64), "toxic": counts[0], "clean": counts[1]})
 
 
 @dataclass
