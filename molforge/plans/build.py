@@ -47,9 +47,6 @@ class TrainingSet:
         limit_plan_strings(df.sparkSession)
         return df.checkpoint(eager=True)
 
-    def release_cache(self) -> None:
-        """Nothing is held in memory; checkpoint files live in the checkpoint folder."""
-
     @cached_property
     def best(self) -> DataFrame:
         return C.best_measurement(C.measurements_from_tables(self.tables, self.family))

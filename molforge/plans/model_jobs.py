@@ -39,15 +39,21 @@ def fit_final_model(spark: SparkSession, location: str, **settings) -> DataFrame
     ts = training_set(spark, location)
     params, tr = fit_all(ts, **settings)
     out = output_dir(spark, io.output_name(ts.release, ts.family, "model"))
+    stored = write_model(ts, params, out)
+    N.quantize(stored).write.mode("overwrite").parquet(os.path.join(out, "params_int8"))
+    tr.loss_history().drop("model_id").write.mode("overwrite").parquet(os.path.join(out, "loss_history"))
+    return stored
+
+
+def write_model(ts: TrainingSet, params: dict, out: str) -> DataFrame:
+    """Write parameters, target names and fingerprint settings to ``out``; returns the stored parameters."""
+    spark = ts.pairs.sparkSession
     N.params_frame(spark, params).write.mode("overwrite").parquet(os.path.join(out, "params"))
     ts.tasks.select("task_idx", "target_public_id").write.mode("overwrite").parquet(os.path.join(out, "tasks"))
     spark.createDataFrame([tuple(ts.meta().values())],
                           "featurizer string, radius int, fp_size int, family string, release int") \
         .write.mode("overwrite").parquet(os.path.join(out, "meta"))
-    stored = spark.read.parquet(os.path.join(out, "params"))
-    N.quantize(stored).write.mode("overwrite").parquet(os.path.join(out, "params_int8"))
-    tr.loss_history().drop("model_id").write.mode("overwrite").parquet(os.path.join(out, "loss_history"))
-    return stored
+    return spark.read.parquet(os.path.join(out, "params"))
 
 
 def training_loss_history(spark: SparkSession, location: str, **settings) -> DataFrame:

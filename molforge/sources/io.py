@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quoteAll": "false"}
+#: White space is kept, null (``\\N``) and empty text are told apart, and fields may hold line ends.
+CSV_OPTIONS = {"header": "true", "escape": '"', "quoteAll": "false", "nullValue": "\\N", "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
