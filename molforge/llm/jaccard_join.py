@@ -44,7 +44,7 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray, threshold: int) -> np.n
     missing = len(tokens) * (100 - threshold) // 100
     rare = tokens[~frequent]
     if len(rare) > missing:
-        return rare[:missing + 1]
+        return rare[:missing + 1].copy()  # not a view, which would hold all tokens in memory
     common = tokens[frequent]
     pairs = np.sort(mix(common[:-1] * np.uint64(0x9E3779B97F4A7C15) + common[1:]))
     return np.concatenate([rare, pairs[:2 * len(tokens) * (100 - threshold) // 100 - 2 * len(rare) + 1]])
@@ -60,8 +60,11 @@ def _frequent_shingles(texts: DataFrame, n: int, least: int = 2, most: int = 2_0
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(text_sets(batch.column(0), n))
-            found, counts = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.uint64), return_counts=True)
-            yield pa.record_batch({"token": found[counts >= least].view(np.int64), "n": counts[counts >= least]})
+            cuts = np.arange(8, dtype=np.uint64) << np.uint64(61)
+            places = [np.append(np.searchsorted(s, cuts), len(s)) for s in sets]
+            for k in range(8 if sets else 0):  # an eighth of the hashes at a time, for less memory
+                found, counts = np.unique(np.concatenate([s[p[k]:p[k + 1]] for s, p in zip(sets, places)]), return_counts=True)
+                yield pa.record_batch({"token": found[counts >= least].view(np.int64), "n": counts[counts >= least]})
 
     counted = texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     top = counted.orderBy(F.desc("n"), "token").limit(most).select("token").toArrow()
