@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from molforge.llm.joins import broadcast_if_small, connected_components, stored
@@ -158,47 +158,88 @@ def _stored_sets(rows: DataFrame, texts: DataFrame, groups: DataFrame, n: int) -
     return sets
 
 
-def _connect(groups: DataFrame, sets: DataFrame, threshold: int, steps: int = 4) -> DataFrame:
+def _connect(groups: DataFrame, sets: DataFrame, threshold: int, steps: int = 2) -> DataFrame:
     """Components (``node``, ``component``) of all sets in ``groups`` that are similar enough.
 
     In each step the member of each group that shares most signatures, for near copies the one
     with the fewest changes, is compared with all others that it isn't yet connected to, and
     leaves the group. Groups whose members are all connected are done, so a
-    large group of near copies takes few steps and few pairs. After the last step the few
-    members that are left are compared with each other.
+    large group of near copies takes few steps and few pairs. After the last step, members that
+    aren't connected are compared with each other if they differ from their leader alike.
     """
     spark = groups.sparkSession
     compared = links = spark.createDataFrame([], "a long, b long")
     connected = spark.createDataFrame([], "node long, component long")
-    for step in range(steps + 1):
-        members = (groups.join(connected, groups["id"] == connected["node"], "left")
-                   .select("sign", "id", "n", "weight", F.coalesce("component", "id").alias("component")))
+    met = None
+    for _ in range(steps):
+        members = _with_component(groups, connected)
         first = F.max(F.struct("weight", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("component").alias("component2")))
         leaders = (members.groupBy("sign").agg(first.alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("sign", "leader.id2", "leader.n2", "leader.component2"))
-        if step == steps:
-            members = stored(members.join(leaders.select("sign"), "sign", "left_semi"))
-            leaders = members.select("sign", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("component").alias("component2"))
-        met = members.join(leaders, "sign")
-        if step < steps:
-            met = stored(met)
-            groups = met.where("id != id2").select("sign", "id", "n", "weight")
-        pairs = stored(met.where("component != component2").where(100 * F.least("n", "n2") >= threshold * F.greatest("n", "n2"))
-                       .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
-                       .join(compared, ["a", "b"], "left_anti"))
+        met = stored(members.join(leaders, "sign").where("id != id2"))
+        groups = met.select("sign", "id", "n", "weight", F.col("id2").alias("leader"))
+        pairs = stored(_new_pairs(met, compared, threshold))
         if not pairs.isEmpty():
             compared = compared.unionAll(pairs)
             links = links.unionAll(stored(_similar(pairs, sets, threshold)))
             connected = connected_components(links)
-        if groups.isEmpty():
-            break
-    return connected
+    members = _with_component(groups, connected)
+    unlike = members.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = stored(members.join(unlike, "sign", "left_semi").select("leader", "id", "n", "component").distinct())
+    pairs = stored(_new_pairs(_alike_differences(members, sets, threshold), compared, threshold))
+    if pairs.isEmpty():
+        return connected
+    return connected_components(links.unionAll(stored(_similar(pairs, sets, threshold))))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The pairs whose sets are as similar as asked."""
+def _with_component(groups: DataFrame, connected: DataFrame) -> DataFrame:
+    return (groups.join(connected, groups["id"] == connected["node"], "left")
+            .select(*groups.columns, F.coalesce("component", "id").alias("component")))
+
+
+def _new_pairs(met: DataFrame, compared: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of sets that may be similar by their sizes and are neither connected nor ``compared``."""
+    return (met.where("component != component2").where(100 * F.least("n", "n2") >= threshold * F.greatest("n", "n2"))
+            .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
+            .join(compared, ["a", "b"], "left_anti"))
+
+
+def _alike_differences(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of members of one leader that may be similar, judged by how they differ from it.
+
+    Two sets differ from each other in the tokens in which just one of them differs from the
+    leader. If they are similar, but one isn't similar to the leader, then they share some of
+    their differences from it. These are ordered, the least common ones first. Sets X and Y with x and y
+    differences from the leader, and h at most from each other, have (h + x - y) / 2 at most
+    that only X has, so the first shared one is no further down X's list. Copies of one text with changes of
+    their own share only common differences, which stand too far down.
+    """
+    both = _side_by_side(members.select(F.col("leader").alias("a"), F.col("id").alias("b")), sets)
+    differing = stored(both.select(F.col("a").alias("leader"), F.col("b").alias("id"),
+                                   F.concat(F.array_except("left", "right"), F.array_except("right", "left")).alias("tokens")))
+    tokens = differing.select("leader", "id", F.size("tokens").alias("d"), F.explode("tokens").alias("token"))
+    common = tokens.groupBy("leader", "token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    shared = tokens.join(common, ["leader", "token"])
+    listed = Window.partitionBy("leader", "id")
+    place = F.col("d") - F.count(F.lit(1)).over(listed) + F.row_number().over(listed.orderBy("sets", "token")) - 1
+    most = F.col("n") * (100 - threshold) / threshold  # differences from any similar set
+    placed = stored(shared.withColumn("place", place).join(members, ["leader", "id"]).where(F.col("place") <= most)
+                    .select("leader", "token", "id", "n", "component", "d", "place"))
+    other = placed.select("leader", "token", *[F.col(c).alias(f"{c}2") for c in ("id", "n", "component", "d", "place")])
+    apart = F.floor((F.col("n") + F.col("n2")) * (100 - threshold) / (100 + threshold))
+    return (placed.where(2 * F.col("place") <= most).join(other, ["leader", "token"])
+            .where("component != component2 AND (d < d2 OR d = d2 AND id < id2)")
+            .where((2 * F.col("place") <= apart + F.col("d") - F.col("d2")) & (2 * F.col("place2") <= apart + F.col("d2") - F.col("d"))))
+
+
+def _side_by_side(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The tokens of both sets of each pair (``a``, ``b``), as ``left`` and ``right``."""
     pairs = broadcast_if_small(pairs, 500_000)
     left, right = (sets.join(pairs, sets["id"] == pairs[end]).select("a", "b", F.col("tokens").alias(name)) for end, name in (("a", "left"), ("b", "right")))
-    both = left.join(right, ["a", "b"])  # by pair, so that a set in many pairs is spread over all tasks
+    return left.join(right, ["a", "b"])  # by pair, so that a set in many pairs is spread over all tasks
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs whose sets are as similar as asked."""
     shared = F.size(F.array_intersect("left", "right"))
-    return both.where(100 * shared >= threshold * (F.size("left") + F.size("right") - shared)).select("a", "b")
+    return _side_by_side(pairs, sets).where(100 * shared >= threshold * (F.size("left") + F.size("right") - shared)).select("a", "b")
