@@ -158,14 +158,15 @@ def _stored_sets(rows: DataFrame, texts: DataFrame, groups: DataFrame, n: int) -
     return sets
 
 
-def _connect(groups: DataFrame, sets: DataFrame, threshold: int, steps: int = 2) -> DataFrame:
+def _connect(groups: DataFrame, sets: DataFrame, threshold: int, steps: int = 2, few: int = 16) -> DataFrame:
     """Components (``node``, ``component``) of all sets in ``groups`` that are similar enough.
 
     In each step the member of each group that shares most signatures, for near copies the one
     with the fewest changes, is compared with all others that it isn't yet connected to, and
     leaves the group. Groups whose members are all connected are done, so a
     large group of near copies takes few steps and few pairs. After the last step, members that
-    aren't connected are compared with each other if they differ from their leader alike.
+    aren't connected are compared with each other: all of them in a group of ``few`` members at most,
+    in a larger one those that differ from their leader alike.
     """
     spark = groups.sparkSession
     compared = links = spark.createDataFrame([], "a long, b long")
@@ -184,9 +185,15 @@ def _connect(groups: DataFrame, sets: DataFrame, threshold: int, steps: int = 2)
             links = links.unionAll(stored(_similar(pairs, sets, threshold)))
             connected = connected_components(links)
     members = _with_component(groups, connected)
-    unlike = members.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = stored(members.join(unlike, "sign", "left_semi").select("leader", "id", "n", "component").distinct())
-    pairs = stored(_new_pairs(_alike_differences(members, sets, threshold), compared, threshold))
+    unlike = (members.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"))
+              .where("low < high").select("sign", "members"))
+    members = stored(members.join(unlike, "sign"))
+    small = members.where(F.col("members") <= few).select("sign", "id", "n", "component")
+    met = small.join(small.toDF("sign", "id2", "n2", "component2"), "sign").where("id < id2")
+    large = stored(members.where(F.col("members") > few).select("leader", "id", "n", "component").distinct())
+    alike = _alike_differences(large, sets, threshold)
+    columns = ["id", "n", "component", "id2", "n2", "component2"]
+    pairs = stored(_new_pairs(met.select(columns).unionAll(alike.select(columns)), compared, threshold))
     if pairs.isEmpty():
         return connected
     return connected_components(links.unionAll(stored(_similar(pairs, sets, threshold))))
