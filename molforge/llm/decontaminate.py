@@ -34,24 +34,37 @@ class Passages:
     """
 
     items: np.ndarray
-    windows: np.ndarray
+    letters: np.ndarray
+    starts: np.ndarray
     lengths: np.ndarray
     edits: np.ndarray
     grams: np.ndarray
     places: np.ndarray
+    first: np.ndarray
+    around: np.ndarray
 
     @classmethod
-    def build(cls, windows: list[tuple[int, np.ndarray]], edit_rate: float) -> Passages:
-        lengths = np.array([len(w) for _, w in windows])
-        padded = np.full((len(windows), lengths.max()), -1, np.int32)
-        grams = []
-        for row, (_, window) in zip(padded, windows):
-            row[:len(window)] = window
-            grams.append(byte_grams(window.astype(np.uint8), _Q))
-        places = np.concatenate([k * _UNIT + np.arange(len(g)) for k, g in enumerate(grams)])
-        grams = np.concatenate(grams)
+    def build(cls, windows: list[tuple[int, int, np.ndarray]], edit_rate: float) -> Passages:
+        """Index windows given as benchmark text, place in it and letters, in order of their places.
+
+        What overlapping windows have in common is kept once: the q-gram at ``places`` in ``letters``
+        is in ``around`` windows from ``first`` on.
+        """
+        parts, starts, end, reach = [], [], 0, 0
+        for _, at, window in windows:
+            known = max(0, reach - at) if at else 0
+            parts.append(window[known:])
+            starts.append(end - known)
+            end, reach = end - known + len(window), at + len(window)
+        letters, starts, lengths = np.concatenate(parts), np.array(starts), np.array([len(w) for *_, w in windows])
+        grams = byte_grams(letters.astype(np.uint8), _Q)
+        places = np.arange(len(grams))
+        first = np.searchsorted(starts + lengths - _Q, places)
+        around = np.searchsorted(starts, places, "right") - first
         order = np.argsort(grams, kind="stable")
-        return cls(np.array([i for i, _ in windows]), padded, lengths, (lengths * edit_rate).astype(int), grams[order], places[order])
+        order = order[around[order] > 0]
+        return cls(np.array([i for i, *_ in windows]), letters, starts, lengths, (lengths * edit_rate).astype(int),
+                   grams[order], places[order], first[order], around[order])
 
     def find(self, column: pa.Array) -> Iterator[list[dict]]:
         """The passages in each text."""
@@ -93,18 +106,29 @@ class Passages:
         good = (last > first) & (hit + _Q <= at[owner + 1])
         hit, first, count, owner = hit[good], first[good], (last - first)[good], owner[good]
         entry = spans(first, count)
-        window, offset = np.divmod(self.places[entry], _UNIT)
         # Bands are as wide as two steps and begin at every step, so the diagonals of a match
         # lie together in one.
-        step, shift = int(self.edits.max()) + 1, self.windows.shape[1]
-        band = (np.repeat(hit, count) - offset + shift) // step
-        bands = int(band.max(initial=0)) + 1
+        step, shift = int(self.edits.max()) + 1, len(self.letters)
+        band = (np.repeat(hit, count) - self.places[entry] + shift) // step
+        bands = int(band.max(initial=0)) + 2
+        owner = np.repeat(owner, count)
+        least = np.maximum(self.lengths - _Q + 1 - _Q * self.edits, 1)
+        # Most shared q-grams are alone on their diagonals, so no window around them can match.
+        keys, which, shared = np.unique(owner * bands + band, return_inverse=True, return_counts=True)
+        near, beside = shared.copy(), np.diff(keys) == 1
+        near[1:] += shared[:-1] * beside
+        near[:-1] += shared[1:] * beside
+        good = near[which] >= least[self.first[entry]]
+        entry, band, owner = entry[good], band[good], owner[good]
+        count = self.around[entry]
+        window, band = spans(self.first[entry], count), np.repeat(band, count)
         group = (np.repeat(owner, count) * len(self.items) + window) * bands
         keys, shared = np.unique(np.concatenate([group + band, group + np.maximum(band - 1, 0)]), return_counts=True)
         group, band = np.divmod(keys, bands)
         owner, window = np.divmod(group, len(self.items))
-        good = shared >= np.maximum(self.lengths[window] - _Q + 1 - _Q * self.edits[window], 1)
-        return owner[good], window[good], band[good] * step - shift
+        good = shared >= least[window]
+        owner, window, band = owner[good], window[good], band[good]
+        return owner, window, band * step - shift + self.starts[window]
 
     def _align(self, points, at, owner, window, low) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Fewest edits that turn a stretch of the text near the diagonals from ``low`` into the
@@ -116,11 +140,12 @@ class Passages:
         begin, end = at[owner][:, None], at[owner + 1][:, None]
         best = np.tile(column, (len(owner), 1)).astype(np.int64)
         done, final = self.lengths[window], np.zeros((len(owner), width), np.int64)
-        for row in range(self.windows.shape[1]):
+        for row in range(int(done.max(initial=0))):
+            wanted = self.letters[self.starts[window] + np.minimum(row, done - 1)]
             text = low[:, None] + row + column
             letter = np.where((text >= begin) & (text < end), points[np.clip(text, 0, len(points) - 1)], -2)
             skip = np.concatenate([best[:, 1:], np.full((len(owner), 1), 1 << 60)], axis=1) + _UNIT
-            best = np.minimum(best + _UNIT * (letter != self.windows[window, row][:, None]), skip)
+            best = np.minimum(best + _UNIT * (letter != wanted[:, None]), skip)
             best = np.minimum.accumulate(best - column * _UNIT, axis=1) + column * _UNIT
             final = np.where((done == row + 1)[:, None], best, final)
         at_end = final.argmin(axis=1)
@@ -130,24 +155,28 @@ class Passages:
         return cell // _UNIT, start - begin[:, 0], stop - begin[:, 0]
 
 
-def _windows(rows: Iterable, length: int, least: int) -> Iterator[tuple[int, np.ndarray]]:
+def _windows(rows: Iterable, length: int, least: int, edit_rate: float = 0.08) -> Iterator[tuple[int, int, np.ndarray]]:
+    # A copy that begins between two windows lacks at most half a step of the nearer one, which
+    # takes no more than half of the edits that a window may have.
+    step = int(length * edit_rate) + 1
     for item, text in rows:
         points = _lower(np.frombuffer((text or "").encode("utf-32-le"), np.int32))
         if len(points) >= least:
-            for a in sorted({*range(0, len(points) - length, length // 2), max(0, len(points) - length)}):
-                yield item, points[a:a + length]
+            for a in sorted({*range(0, len(points) - length, step), max(0, len(points) - length)}):
+                yield item, a, points[a:a + length]
 
 
 def find_passages(df: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
-                  length: int = 80, least: int = 25, edit_rate: float = 0.08, block: int = 20_000) -> DataFrame:
+                  length: int = 80, least: int = 25, edit_rate: float = 0.08, block: int = 100_000) -> DataFrame:
     """Add ``passages``: the stretches of each text that equal a benchmark passage but for few edits.
 
     Benchmark texts are cut into overlapping windows of ``length`` characters; shorter texts
     are one window, and those under ``least`` characters, null ones included, tell nothing and
     are left out. ``edit_rate`` is the share of a window's characters that may be edited. Case
-    of A-Z doesn't count. Windows of one benchmark text that overlap in the document become
+    of A-Z doesn't count. Windows begin so close to each other that an unchanged copy of ``length``
+    characters is found wherever in the benchmark text it begins. Windows of one benchmark text that overlap in the document become
     one passage. A benchmark of any size works: it is sent to the executors in blocks
-    of ``block`` windows (some 20 MB), all of which are searched in one pass over the texts.
+    of ``block`` windows (some 30 MB), all of which are searched in one pass over the texts.
 
     Texts without a passage, null and empty ones included, have an empty list. An input
     column named ``passages`` is replaced.
@@ -156,8 +185,8 @@ def find_passages(df: DataFrame, benchmark: DataFrame, text: str = "text", item:
     ship_package(spark)
     source = benchmark.select(F.col(item).cast("long"), F.col(item_text).cast("string")).where(F.col(item).isNotNull()).distinct()
     found: list[Column] = []
-    part: list[tuple[int, np.ndarray]] = []
-    for window in _windows(source.toLocalIterator(), length, least):
+    part: list[tuple[int, int, np.ndarray]] = []
+    for window in _windows(source.toLocalIterator(), length, least, edit_rate):
         part.append(window)
         if len(part) == block:
             found.append(_finder(spark, Passages.build(part, edit_rate))(F.col(text).cast("string")))

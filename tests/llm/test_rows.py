@@ -97,6 +97,15 @@ def test_passages_match_full_alignment(spark, odd_texts):
     assert decontaminate.find_passages(odd_texts, benchmark.limit(0)).where("size(passages) > 0").count() == 0
 
 
+def test_copies_are_found_wherever_they_begin():
+    item = " ".join(texts(3, 5, 30))[:300]
+    before, after = texts(2, 100)
+    index = decontaminate.Passages.build(list(decontaminate._windows([(7, item)], 80, 25)), 0.08)
+    for size in (80, 90, 110):
+        docs = [before + item[a:a + size] + after for a in range(len(item) - size + 1)]
+        assert all(index.find(pa.array(docs)))
+
+
 def test_languages_are_told_apart(spark, odd_texts):
     other = "der die und das ist ein nicht mit auf für sich von dem den".split()
     rng = np.random.default_rng(2)
