@@ -30,12 +30,21 @@ def subword_shares(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return shares / np.maximum(shares.sum(axis=1, keepdims=True), 1)
 
 
-def _share_rows(column: pa.Array) -> pa.Array:
+def _packed_rows(column: pa.Array) -> pa.Array:
+    """The rows of ``subword_shares``, each as a bit per bucket and the shares that aren't zero."""
     data, texts = text_bytes(column)
-    return pa.array([row.tobytes() for i, j in slices(texts)
+    return pa.array([np.packbits(row > 0).tobytes() + row[row > 0].tobytes() for i, j in slices(texts)
                      for row in subword_shares(data[texts[i]:texts[j]], texts[i:j + 1] - texts[i])], pa.binary())
 
 
+def _unpacked(rows: np.ndarray) -> np.ndarray:
+    shares = np.zeros((len(rows), 1 << _BITS), np.float32)
+    for row, packed in zip(shares, rows):
+        used = np.unpackbits(np.frombuffer(packed, np.uint8, len(row) // 8)).view(bool)
+        row[used] = np.frombuffer(packed, np.float32, offset=len(row) // 8)
+    return shares
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     e = np.exp(logits - logits.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
@@ -52,25 +61,27 @@ class LanguageModel:
     least_score: float
 
     @classmethod
-    def fit(cls, shares: np.ndarray, languages: list[str], dim: int = 16, epochs: int = 30, rate: float = 0.5,
+    def fit(cls, rows: np.ndarray, languages: list[str], dim: int = 16, epochs: int = 30, rate: float = 0.5,
             precision: float = 0.99, seed: int = 0) -> LanguageModel:
-        """Stochastic gradient descent over rows of ``subword_shares``.
+        """Stochastic gradient descent over packed rows of ``subword_shares``.
 
-        A fifth of the rows calibrates the model: the temperature makes its scores
+        A fifth of the rows, but never the only one of a language, calibrates the model: the temperature makes its scores
         honest, and below ``least_score`` fewer than ``precision`` of its answers are right.
         """
         names = sorted(set(languages))
         y = np.searchsorted(names, languages)
         rng = np.random.default_rng(seed)
         order = rng.permutation(len(y))
-        held, learn = order[:len(y) // 5], order[len(y) // 5:]
-        scale = np.sqrt(np.float32(shares.shape[1]))  # shares are small; unit steps need them near one
-        embed = rng.normal(0, 0.1, (shares.shape[1], dim)).astype(np.float32)
+        needed = order[np.unique(y[order], return_index=True)[1]]
+        held = np.setdiff1d(order[:len(y) // 5], needed)
+        learn = np.setdiff1d(order, held)
+        scale = np.sqrt(np.float32(1 << _BITS))  # shares are small; unit steps need them near one
+        embed = rng.normal(0, 0.1, (1 << _BITS, dim)).astype(np.float32)
         weights, bias = np.zeros((dim, len(names)), np.float32), np.zeros(len(names), np.float32)
         for epoch in range(epochs):
             step = rate * (1 - epoch / epochs)
             for batch in np.array_split(rng.permutation(learn), max(1, len(learn) // 32)):
-                x = shares[batch] * scale
+                x = _unpacked(rows[batch]) * scale
                 hidden = x @ embed
                 wrong = _softmax(hidden @ weights + bias)
                 wrong[np.arange(len(batch)), y[batch]] -= 1
@@ -81,11 +92,11 @@ class LanguageModel:
                 embed -= step * x.T @ back
         model = cls(names, scale * embed @ weights, bias, 1.0, 0.0)
         if len(held):
-            model._calibrate(shares[held], y[held], precision)
+            model._calibrate(rows[held], y[held], precision)
         return model
 
-    def _calibrate(self, shares: np.ndarray, y: np.ndarray, precision: float) -> None:
-        logits = shares @ self.table + self.bias
+    def _calibrate(self, rows: np.ndarray, y: np.ndarray, precision: float) -> None:
+        logits = np.concatenate([_unpacked(rows[a:a + 1000]) @ self.table + self.bias for a in range(0, len(rows), 1000)])
         losses = {t: -np.log(_softmax(logits / t)[np.arange(len(y)), y] + 1e-12).mean() for t in np.geomspace(0.1, 10, 41)}
         self.temperature = float(min(losses, key=losses.get))
         scores = _softmax(logits / self.temperature)
@@ -112,25 +123,38 @@ class LanguageModel:
                                           ["lang_pred", "score", "accepted"])
 
 
+def sample_texts(labelled: DataFrame, text: str, language: str, key: str, per_language: int, most_texts: int) -> DataFrame | None:
+    """About ``per_language`` texts of each language, or fewer so that there are about ``most_texts`` together.
+
+    Each language has one text at least. Texts are chosen by a hash, ``pick``; repeated rows count once.
+    """
+    pick = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), F.col(key), F.col(text)), 11)
+    rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
+        F.col(language).cast("string").alias("language"), pick.alias("pick"), F.col(text).alias("text"))
+    counts = rows.groupBy("language").agg(F.count("*").alias("n"), F.min("pick").alias("least")).toArrow()
+    if not len(counts):
+        return None
+    share = F.lit(min(per_language, most_texts / len(counts))) / F.col("n")
+    limits = labelled.sparkSession.createDataFrame(counts).select("language", F.greatest("least", (share * (1 << 53)).cast("long")).alias("limit"))
+    return rows.join(F.broadcast(limits), "language").where("pick <= limit").drop("limit").dropDuplicates(["language", "pick"])
+
+
 def train(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
-          per_language: int = 1500, most_languages: int = 200) -> LanguageModel | None:
-    """Fit a model on about ``per_language`` rows of each language, chosen by a hash of ``key``.
+          per_language: int = 1500, most_texts: int = 30_000) -> LanguageModel | None:
+    """Fit a model for all languages on a sample of their texts.
 
-    Texts become rows of n-gram shares on the executors; those rows, a few kilobytes each,
-    come to the driver. The ``most_languages`` most frequent languages are learned. Rows
-    without text or language don't count. Without any row left there is no model.
+    Texts become rows of n-gram shares on the executors; those rows, 17 KB each at most,
+    come to the driver. With more than ``most_texts / per_language`` languages, each has fewer
+    texts, so that the sample stays as large. Rows without text or language don't count.
+    Without any row left there is no model.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    counts = {r[0]: r[1] for r in rows.groupBy(F.col(language).cast("string")).count().orderBy(F.desc("count"), language).limit(most_languages).collect()}
-    if not counts:
+    sample = sample_texts(labelled, text, language, key, per_language, most_texts)
+    if sample is None:
         return None
-    share = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, per_language / n))])
-    chosen = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), F.col(key)), 11) / float(1 << 53) < F.get(F.map_values(F.map_filter(share, lambda k, _: k == F.col(language).cast("string"))), F.lit(0))
-    sample = rows.where(chosen).select(F.col(language).cast("string").alias("language"), F.arrow_udf(_share_rows, "binary")(F.col(text)).alias("shares"))
-    found = sample.limit(2 * per_language * len(counts)).toArrow()
-    shares = np.frombuffer(b"".join(found["shares"].to_pylist()), np.float32).reshape(-1, 1 << _BITS)
-    return LanguageModel.fit(shares, found["language"].to_pylist())
+    found = sample.select("language", "pick", F.arrow_udf(_packed_rows, "binary")("text").alias("shares")).toArrow()
+    found = found.sort_by([("pick", "ascending"), ("language", "ascending")])
+    return LanguageModel.fit(np.array(found["shares"].to_pylist(), object), found["language"].to_pylist())
 
 
 def detect_language(df: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:

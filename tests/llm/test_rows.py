@@ -120,6 +120,16 @@ def test_languages_are_told_apart(spark, odd_texts):
     assert language.detect_language(odd_texts, None).where("lang_pred = 'und' AND score = 0").count() == 8
 
 
+def test_every_language_is_learned_from_a_bounded_sample(spark):
+    rows = [(i, f"{texts(1, i)[0]} {i}", f"l{i % 250}") for i in range(750)] + [(None, "the same text", "l0")] * 50
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert len(language.train(docs).languages) == 250
+    sample = language.sample_texts(docs, "text", "lang", "doc_id", 1500, 100)
+    assert sample.select("language").distinct().count() == 250 and sample.count() < 400
+    two = docs.withColumn("lang", F.col("doc_id") % 2)
+    assert 60 < language.sample_texts(two, "text", "lang", "doc_id", 1500, 100).count() < 140
+
+
 def test_toxic_words_are_learned(spark, odd_texts):
     rows = [(i, t + (" you utter nitwit " if i % 4 == 0 else " my dear friend ") + t, int(i % 4 == 0)) for i, t in enumerate(texts(400, 3, 30))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
