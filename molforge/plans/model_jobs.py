@@ -139,7 +139,7 @@ def cv_metrics_by_target(spark: SparkSession, location: str, k: int = 5, seed: i
 
 def batch_averaged_metrics(spark: SparkSession, location: str, k: int = 5, seed: int = 0) -> DataFrame:
     """Stand-in scores of every measured cell, metrics per test batch of 1000 molecules of
-    each fold, averaged per fold weighted by batch molecules."""
+    each fold, averaged per fold: weighted by batch molecules, and plain."""
     from molforge.plans.evaluation_jobs import standin_proba
 
     ts = training_set(spark, location)
@@ -150,4 +150,4 @@ def batch_averaged_metrics(spark: SparkSession, location: str, k: int = 5, seed:
     j = cells.join(batches, "molregno")
     n_batches = batches.groupBy("fold").agg(F.count_distinct("batch").alias("n_batches"))
     return (E.batch_averaged(j, ["fold"], "batch").join(n_batches, "fold")
-            .select(F.col("fold").cast("int"), "metric", "value", F.col("n_batches").cast("long")))
+            .select(F.col("fold").cast("int"), "metric", "value", F.col("n_batches").cast("long"), "plain_mean"))

@@ -139,3 +139,10 @@ def test_rank_report_and_search(spark):
     assert S.search(ranked, "0").count() == 4
     assert S.search(ranked, "").count() == 4
     assert S.top_k(ranked, 2).count() == 3
+
+
+def test_batches_are_averaged_by_size_and_plainly(spark):
+    rows = [(0, 0, i, 1, 0.9) for i in range(3)] + [(0, 1, 3, 1, 0.1)]
+    cells = spark.createDataFrame(rows, "fold int, batch int, molregno long, label int, proba double")
+    got = {r["metric"]: (r["value"], r["plain_mean"]) for r in E.batch_averaged(cells, ["fold"]).collect()}
+    assert got["test_acc"] == (0.75, 0.5) and got["test_auc"] == (None, None)
