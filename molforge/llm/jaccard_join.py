@@ -81,7 +81,8 @@ def link_texts(df: DataFrame, text: str = "text", key: str = "doc_id", threshold
     component and link nothing. Repeated rows are in one component.
 
     Texts with equal sets count as one. Sets that share a signature are candidates, and
-    candidates that aren't yet known to be connected are compared in full.
+    candidates that aren't yet known to be connected are compared by half of each hash. Where that
+    leaves a doubt, the pair is compared again by whole hashes.
     """
     if not 67 <= threshold <= 100:
         raise ValueError("threshold must be from 67 to 100 percent")
@@ -92,7 +93,12 @@ def link_texts(df: DataFrame, text: str = "text", key: str = "doc_id", threshold
     texts, groups = _candidates(rows, threshold, n)
     sets = _stored_sets(rows, texts, groups, n)
 
-    connected = _connect(groups, sets, threshold)
+    connected, links, unsure = _connect(groups, sets, threshold)
+    unsure = stored(_apart(unsure, connected))
+    if not unsure.isEmpty():
+        whole = _stored_sets(rows, texts, unsure.select(F.explode(F.array("a", "b")).alias("id")), n, whole=True)
+        exact = _compared(unsure, whole, threshold, whole=True).select("a", "b")
+        connected = connected_components(links.unionAll(stored(exact)))
     known = texts.join(connected, texts["id"] == connected["node"], "left").select("key", "n", F.coalesce("component", "id").alias("component"))
     first = known.where("key IS NOT NULL AND n > 0").groupBy("component").agg(F.min("key").alias("first"))
     linked = F.when(F.col("n") > 0, F.col("first")).otherwise(F.col("key"))
@@ -137,29 +143,32 @@ def _candidates(rows: DataFrame, threshold: int, n: int) -> tuple[DataFrame, Dat
     return signed.select("key", "n", "id").checkpoint(), groups.join(alike, "sign").join(central, "id").checkpoint()
 
 
-def _stored_sets(rows: DataFrame, texts: DataFrame, groups: DataFrame, n: int) -> DataFrame:
-    """The sets that share a signature with another: ``id`` and ``tokens``.
+def _stored_sets(rows: DataFrame, texts: DataFrame, groups: DataFrame, n: int, whole: bool = False) -> DataFrame:
+    """The sets whose ``id`` is in ``groups``: ``id`` and ``tokens``.
 
-    Half of each hash is enough to compare two sets. It never loses a shared token, and takes
-    two tokens for one about once in ten thousand pairs of sets with 500 tokens.
+    Half of each hash is enough to compare most sets, and takes half the disk. It takes two tokens
+    for one about once in ten thousand pairs of sets with 500 tokens.
     """
+    kind = "long" if whole else "int"
+
     def store(column: pa.Array) -> pa.Array:
         sets = list(text_sets(column, n))
         ids = np.concatenate([np.zeros(0, np.uint64), *map(set_id, sets)]).view(np.int64)
-        tokens = [s.astype(np.uint32).view(np.int32) for s in sets]
-        return pa.StructArray.from_arrays([pa.array(ids), pa.array(tokens, pa.list_(pa.int32()))], ["id", "tokens"])
+        tokens = [s.view(np.int64) if whole else s.astype(np.uint32).view(np.int32) for s in sets]
+        return pa.StructArray.from_arrays([pa.array(ids), pa.array(tokens, pa.list_(pa.int64() if whole else pa.int32()))], ["id", "tokens"])
 
     examples = (texts.join(groups.select("id").distinct(), "id", "left_semi").where("key IS NOT NULL")
                 .groupBy("id").agg(F.min("key").alias("key")).select("key").distinct().checkpoint())
     sets = (rows.join(broadcast_if_small(examples), "key", "left_semi")
-            .select(F.arrow_udf(store, "struct<id: long, tokens: array<int>>")("text").alias("s")).select("s.*").checkpoint())
+            .select(F.arrow_udf(store, f"struct<id: long, tokens: array<{kind}>>")("text").alias("s")).select("s.*").checkpoint())
     if sets.count() > sets.select("id").distinct().count():  # only if keys are repeated
         sets = sets.dropDuplicates(["id"]).checkpoint()
     return sets
 
 
-def _connect(groups: DataFrame, sets: DataFrame, threshold: int, steps: int = 2, few: int = 16) -> DataFrame:
-    """Components (``node``, ``component``) of all sets in ``groups`` that are similar enough.
+def _connect(groups: DataFrame, sets: DataFrame, threshold: int, steps: int = 2, few: int = 16) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Components (``node``, ``component``) of all sets in ``groups`` that are surely similar enough, the
+    links between them, and the pairs for which half of each hash leaves it open.
 
     In each step the member of each group that shares most signatures, for near copies the one
     with the fewest changes, is compared with all others that it isn't yet connected to, and
@@ -169,7 +178,7 @@ def _connect(groups: DataFrame, sets: DataFrame, threshold: int, steps: int = 2,
     in a larger one those that differ from their leader alike.
     """
     spark = groups.sparkSession
-    compared = links = spark.createDataFrame([], "a long, b long")
+    compared = links = unsure = spark.createDataFrame([], "a long, b long")
     connected = spark.createDataFrame([], "node long, component long")
     met = None
     for _ in range(steps):
@@ -182,7 +191,8 @@ def _connect(groups: DataFrame, sets: DataFrame, threshold: int, steps: int = 2,
         pairs = stored(_new_pairs(met, compared, threshold))
         if not pairs.isEmpty():
             compared = compared.unionAll(pairs)
-            links = links.unionAll(stored(_similar(pairs, sets, threshold)))
+            found = stored(_compared(pairs, sets, threshold))
+            links, unsure = links.unionAll(found.where("sure").select("a", "b")), unsure.unionAll(found.where("NOT sure").select("a", "b"))
             connected = connected_components(links)
     members = _with_component(groups, connected)
     unlike = (members.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"))
@@ -195,8 +205,17 @@ def _connect(groups: DataFrame, sets: DataFrame, threshold: int, steps: int = 2,
     columns = ["id", "n", "component", "id2", "n2", "component2"]
     pairs = stored(_new_pairs(met.select(columns).unionAll(alike.select(columns)), compared, threshold))
     if pairs.isEmpty():
-        return connected
-    return connected_components(links.unionAll(stored(_similar(pairs, sets, threshold))))
+        return connected, links, unsure
+    found = stored(_compared(pairs, sets, threshold))
+    links, unsure = links.unionAll(found.where("sure").select("a", "b")), unsure.unionAll(found.where("NOT sure").select("a", "b"))
+    return connected_components(links), links, unsure
+
+
+def _apart(pairs: DataFrame, connected: DataFrame) -> DataFrame:
+    """The ``pairs`` that aren't in one component."""
+    ends = [connected.select(F.col("node").alias(f"node_{c}"), F.col("component").alias(f"component_{c}")) for c in "ab"]
+    return (pairs.join(ends[0], F.col("a") == F.col("node_a"), "left").join(ends[1], F.col("b") == F.col("node_b"), "left")
+            .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b").distinct())
 
 
 def _with_component(groups: DataFrame, connected: DataFrame) -> DataFrame:
@@ -246,7 +265,14 @@ def _side_by_side(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return left.join(right, ["a", "b"])  # by pair, so that a set in many pairs is spread over all tasks
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The pairs whose sets are as similar as asked."""
-    shared = F.size(F.array_intersect("left", "right"))
-    return _side_by_side(pairs, sets).where(100 * shared >= threshold * (F.size("left") + F.size("right") - shared)).select("a", "b")
+def _compared(pairs: DataFrame, sets: DataFrame, threshold: int, whole: bool = False) -> DataFrame:
+    """The pairs whose sets are, or may be, as similar as asked: ``a``, ``b`` and whether it's ``sure``.
+
+    Half hashes of different tokens may be equal. The number of shared tokens may be wrong by as many as
+    there are such cases, which is hardly ever more than ``slack``.
+    """
+    both = _side_by_side(pairs, sets).select("a", "b", F.size(F.array_intersect("left", "right")).alias("shared"), (F.size("left") + F.size("right")).alias("sizes"))
+    expected = F.col("sizes").cast("double") ** 2 / (1 << 33)
+    slack = F.lit(0) if whole else F.when(expected < 1e-6, 1).when(expected < 1e-3, 2).otherwise(4 + 4 * expected)
+    enough = lambda shared: (100 + threshold) * shared >= threshold * F.col("sizes")
+    return both.where(enough(F.col("shared") + slack)).select("a", "b", enough(F.col("shared") - slack).alias("sure"))

@@ -5,10 +5,11 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from molforge.llm.jaccard_join import link_texts
+from molforge.llm.jaccard_join import link_texts, text_sets
 from molforge.llm.joins import connected_components
 from molforge.llm.revisits import canonical_url, resolve_revisits
 
@@ -58,6 +59,22 @@ def test_links_match_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == brute_force(rows)
 
 
+def test_equal_half_hashes_link_nothing(spark):
+    """Two texts just under the threshold, with different shingles whose hashes end in the same 32 bits."""
+    rng = np.random.default_rng(6)
+    ends = [" ".join(f"w{k}" for k in row) for row in rng.integers(0, 5000, (300_000, 5))]
+    halves = np.concatenate(list(text_sets(pa.array(ends), 5))).astype(np.uint32)
+    order = np.argsort(halves, kind="stable")
+    equal = np.flatnonzero(np.diff(halves[order]) == 0)
+    assert len(equal)
+    rows = []
+    for k in equal:
+        base = " ".join(f"b{k}x{i}" for i in range(30))
+        rows += [(len(rows) + i, f"{base} {ends[order[k + i]]}") for i in (0, 1)]
+    found = link_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("doc_id = component_id").count() == len(rows)
+
+
 def test_odd_rows_are_linked(spark, odd_texts):
     found = defaultdict(list)
     for r in link_texts(odd_texts).collect():
