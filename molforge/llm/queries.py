@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molforge.llm import decontaminate, host_rules, jaccard_join, language, licenses, pieces, sharding, toxicity, url_filter
+from molforge.llm import decontaminate, host_rules, jaccard_join, language, licenses, pieces, sharding, token_alignment, toxicity, url_filter
 
 #: Verdicts for hosts, their subdomains and paths.
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
@@ -89,3 +89,12 @@ def encode_documents(spark: SparkSession, location: str, model_path: str | None
     encoded = _table(spark, location, "documents").select("doc_id", "text", codec.encode(F.col("text")).alias("ids"))
     same = codec.decode(F.col("ids")) == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("restored"))
+
+
+def align_document_tokens(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Align a byte-level and a SentencePiece tokenization of all documents, and tell how usual their links are.
+
+    ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` are in the folder that TOKENIZER_DIR names, if none is given.
+    """
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_texts(_table(spark, location, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
