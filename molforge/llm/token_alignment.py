@@ -242,14 +242,22 @@ class TokenAligner:
 
         return F.arrow_udf(align, "struct<a_ids:array<int>,b_ids:array<int>,a_sizes:array<int>,b_sizes:array<int>>")(text.cast("string"))
 
-    def digest(self, groups: Column) -> Column:
-        """``n_a``, ``n_b``, ``n_groups``, ``groups_sha256``, and ``links``: the pairs of ids that end each group, as numbers."""
+    def digest(self, rows: DataFrame) -> DataFrame:
+        """Per row of ``doc_id`` and ``text``: ``n_a``, ``n_b``, ``n_groups``, ``groups_sha256``, and
+        ``links``: the pairs of ids that end each group, as numbers. Some texts at a time are aligned, so
+        that memory doesn't grow with the size of Arrow batches."""
         pair = self._pair
 
-        def digest(column: pa.Array) -> pa.Array:
-            return pair.value.digest(column)
+        def digest(batches):
+            for batch in batches:
+                texts = pc.fill_null(batch.column(1), "")
+                for i, j in slices(text_bytes(texts)[1], 1 << 20):
+                    found = pair.value.digest(pair.value.align(texts[i:j]))
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[i:j], *found.flatten()], ["doc_id", *_DIGEST.names])
 
-        return F.arrow_udf(digest, "struct<n_a:long,n_b:long,n_groups:long,groups_sha256:string,links:array<int>>")(groups)
+        key = rows.schema["doc_id"].dataType.simpleString()
+        return rows.select("doc_id", F.col("text").cast("string")).mapInArrow(
+            digest, f"doc_id {key}, n_a long, n_b long, n_groups long, groups_sha256 string, links array<int>")
 
     def count_links(self, rows: DataFrame) -> DataFrame:
         """How often each id pair is linked in a column ``links``: ``a_id``, ``b_id``, ``count``, and
@@ -292,6 +300,6 @@ def align_texts(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): numbers of tokens, groups and links, how many links are the
     best of their B id in the whole table, the sum of the links' counts, and a hash of the groups."""
     aligner = TokenAligner(docs.sparkSession, a_path, b_path)
-    aligned = stored(docs.select("doc_id", aligner.digest(aligner.align(F.col("text"))).alias("d")).select("doc_id", "d.*"))
+    aligned = stored(aligner.digest(docs))
     rated = aligned.withColumn("r", aligner.rate_links(F.col("links"), aligner.count_links(aligned)))
     return rated.select("doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "r.*", "groups_sha256")
