@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molforge.llm import decontaminate, host_rules, jaccard_join, language, licenses, pieces, sharding, token_alignment, toxicity, url_filter
+from molforge.llm import decontaminate, host_rules, jaccard_join, language, licenses, pieces, repeated_passages, sharding, token_alignment, toxicity, url_filter
 
 #: Verdicts for hosts, their subdomains and paths.
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
@@ -98,3 +98,11 @@ def align_document_tokens(spark: SparkSession, location: str, folder: str | None
     """
     folder = folder or os.environ["TOKENIZER_DIR"]
     return token_alignment.align_texts(_table(spark, location, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def remove_repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """How much of every document stands elsewhere too in passages of 200 bytes or more, and a hash of what remains."""
+    found = repeated_passages.find_repeats(_table(spark, location, "documents").select("doc_id", "text"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, part: total + part["end"] - part["start"])
+    return found.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("repeats").cast("long").alias("n_spans"), F.sha2(repeated_passages.cut_repeats(F.col("text"), F.col("repeats")), 256).alias("kept_sha256"))

@@ -100,6 +100,14 @@ def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: np.n
     return out
 
 
+def rolling_hashes(data: np.ndarray, n: int) -> np.ndarray:
+    """A hash of the ``n`` bytes that begin at each position."""
+    up, down = _powers(max(_CHUNK, len(data)))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_byte_codes()[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[n:] - sums[:-n]) * down[:len(data) - n + 1])
+
+
 def shingle_sets(words: Words, n: int = 5) -> list[np.ndarray]:
     """For each text, the sorted distinct hashes of its ``n``-word shingles. A text with fewer
     words has its whole word sequence as its only shingle; one without words has none."""
