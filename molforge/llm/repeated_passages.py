@@ -304,25 +304,38 @@ def find_repeats(docs: DataFrame, length: int = 200, most_together: int = MOST_T
     repeated = broadcast_if_small(stored(repeated))
     start = F.col("at") + F.col("first")
     end = F.col("at") + F.coalesce("last", F.col("windows") - 1) + length
-    parts = stored(places.join(repeated, ["anchor", "around"]).select("text_key", start.alias("start"), end.alias("end")).distinct())
-    lists = parts.groupBy("text_key").agg(_merge(F.sort_array(F.collect_list(F.struct("start", "end")))).alias("repeats"))
-    lists = F.broadcast(lists) if parts.count() <= 2_000_000 else lists
+    parts = places.join(repeated, ["anchor", "around"]).select("text_key", start.alias("start"), end.alias("end"))
+    parts = parts.mapInArrow(_merge_neighbours, "text_key long, parts array<struct<start:long,end:long>>").distinct()
+    lists = stored(parts.groupBy("text_key").agg(F.sort_array(F.flatten(F.collect_list("parts"))).alias("parts")).select("text_key", _merge("parts").alias("repeats")))
+    lists = F.broadcast(lists) if (lists.select(F.sum(F.size("repeats"))).first()[0] or 0) <= 2_000_000 else lists
     named = docs.drop("repeats").select(F.struct("*").alias("row"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     return named.join(lists, "text_key", "left").select("row.*", F.coalesce("repeats", F.array().cast("array<struct<start:long,end:long>>")).alias("repeats"))
 
 
-def _merge(parts: Column) -> Column:
-    """Sorted parts without overlaps."""
+def _merged(row: np.ndarray, start: np.ndarray, end: np.ndarray, rows: int) -> pa.ListArray:
+    """For each of ``rows`` rows its parts, made one where they overlap or touch; given by row and start."""
+    base = row * (int(end.max(initial=0)) + 2)  # rows behind each other, so that they never touch
+    reach = np.maximum.accumulate(end + base)
+    first = np.flatnonzero(np.concatenate([[True], start[1:] + base[1:] > reach[:-1]])[:len(start)])
+    last = np.append(first, len(start))[1:] - 1
+    parts = pa.StructArray.from_arrays([pa.array(start[first]), pa.array((reach - base)[last])], ["start", "end"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row[first], np.arange(rows + 1)).astype(np.int32)), parts)
+
+
+def _merge_neighbours(batches):
+    """Parts of one text mostly come together, so much fewer are left to shuffle."""
+    for batch in batches:
+        key, start, end = (c.to_numpy() for c in batch.columns)
+        keys, row = np.unique(key, return_inverse=True)
+        order = np.lexsort((start, row))
+        yield pa.RecordBatch.from_arrays([pa.array(keys), _merged(row[order], start[order], end[order], len(keys))], ["text_key", "parts"])
+
+
+def _merge(parts: str) -> Column:
     def merge(column: pa.Array) -> pa.Array:
         start, end = (x.to_numpy() for x in column.flatten().flatten())
         row = np.repeat(np.arange(len(column)), pc.list_value_length(column).to_numpy(zero_copy_only=False))
-        base = row * (int(end.max(initial=0)) + 2)  # rows behind each other, so that they never touch
-        reach = np.maximum.accumulate(end + base)
-        opens = np.concatenate([[True], start[1:] + base[1:] > reach[:-1]])[:len(start)]
-        first = np.flatnonzero(opens)
-        last = np.append(first, len(start))[1:] - 1
-        merged = pa.StructArray.from_arrays([pa.array(start[first]), pa.array((reach - base)[last])], ["start", "end"])
-        return pa.ListArray.from_arrays(pa.array(np.searchsorted(row[first], np.arange(len(column) + 1)).astype(np.int32)), merged)
+        return _merged(row, start, end, len(column))
 
     return F.arrow_udf(merge, "array<struct<start:long,end:long>>")(parts)
 
