@@ -1,315 +1,253 @@
-"""Molecules as Spark tables: SMILES tokens, validation, atoms, bonds, rings,
-atom neighbourhoods and circular fingerprints.
-
-A structure string is exploded into one row per token; branch depth, the atom each token
-hangs from and ring-label pairing are window functions over (molecule, position). All
-windows are partitioned by the molecule id, so after the first shuffle by molecule every
-later window, grouping and per-molecule join reuses that partitioning. A molecule is a
-small group (a peptide has a few thousand tokens), so no group grows with the data.
+"""Molecules as Spark tables: SMILES validation, atoms, bonds, rings, atom neighbourhoods and
+circular fingerprints.
+
+A structure string becomes arrays of atoms and bonds inside its own row: one fold over its tokens
+keeps the open branches and ring labels, and everything else is computed from these arrays.
+So no step shuffles, joins or stores anything, and all of it stays in the JVM.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molforge.functions import smiles as S
-from molforge.session import checkpoint_dir, limit_plan_strings
 
 VALIDATION_REASONS = ["empty", "unknown_token", "unbalanced_branch", "unpaired_ring_label",
                       "excess_valence"]
 
-_UNB = Window.unboundedPreceding
-
-
-def _prev(*cols):
-    return Window.partitionBy(*cols).orderBy("pos").rowsBetween(_UNB, -1)
-
-
-def _run(*cols):
-    return Window.partitionBy(*cols).orderBy("pos").rowsBetween(_UNB, Window.currentRow)
-
+#: What the fold over a structure's tokens knows: the atom that the next one bonds to (-1: none), atoms at open
+#: branches, the bond sign just read, whether a branch may open here, each atom's parent and bond sign,
+#: ring labels still open, bonds they closed, and whether branches are balanced so far.
+_STATE = {
+    "at": "-1", "branches": "cast(array() as array<int>)", "sign": "cast(null as string)", "opens": "false",
+    "links": "cast(array() as array<struct<parent:int,sign:string>>)", "labels": "cast(array() as array<struct<label:int,atom:int,sign:string>>)",
+    "closures": "cast(array() as array<struct<src:int,dst:int,sign:string>>)", "balanced": "true",
+}
+_NOT_ATOMS = [*"()-=#:/\\.%", *"0123456789"]
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _read_token(state: Column, token: Column) -> Column:
+    def then(**changes: Column) -> Column:
+        changes = {"sign": F.expr(_STATE["sign"]), "opens": F.lit(False), **changes}
+        return F.struct(*[changes.get(name, state[name]).alias(name) for name in _STATE])
+
+    first = F.substring(token, 1, 1)
+    label = F.replace(token, F.lit("%"), F.lit("")).cast("int")
+    last_atom = F.size(state["links"]) - 1
+    partner = F.get(F.filter(state["labels"], lambda x: x["label"] == label), F.lit(0))
+    closure = F.struct(partner["atom"].alias("src"), last_atom.alias("dst"), F.greatest(partner["sign"], state["sign"]).alias("sign"))
+    real = (partner["atom"] >= 0) & (partner["atom"] != last_atom)
+    return (F.when(~first.isin(_NOT_ATOMS), then(
+                at=F.size(state["links"]), opens=F.lit(True),
+                links=F.concat(state["links"], F.array(F.struct(state["at"].alias("parent"), state["sign"].alias("sign"))))))
+            .when(token == "(", then(branches=F.concat(F.array(state["at"]), state["branches"]), balanced=state["balanced"] & state["opens"]))
+            .when(token == ")", then(at=F.coalesce(F.get(state["branches"], F.lit(0)), F.lit(-1)), opens=F.lit(True), balanced=state["balanced"] & (F.size(state["branches"]) > 0),
+                                     branches=F.slice(state["branches"], 2, F.size(state["branches"]))))
+            .when(token == ".", then(at=F.lit(-1)))
+            .when(~first.isin(_NOT_ATOMS[-11:]), then(sign=token))
+            .when(partner.isNull(), then(opens=F.lit(True), labels=F.concat(state["labels"], F.array(
+                F.struct(label.alias("label"), last_atom.alias("atom"), state["sign"].alias("sign"))))))
+            .otherwise(then(opens=F.lit(True), labels=F.filter(state["labels"], lambda x: x["label"] != label),
+                            closures=F.when(real, F.concat(state["closures"], F.array(closure))).otherwise(state["closures"]))))
+
+
+def _describe_atom(token: Column) -> Column:
+    return let(S.atom_symbol(token), lambda symbol: F.struct(
+        S.element_of(symbol).alias("element"), S.is_aromatic(symbol).alias("aromatic"), S.bracket_charge(token).alias("charge"),
+        S.bracket_isotope(token).alias("isotope"), S.bracket_h(token).alias("explicit_h")))
+
+
+def _overloaded(links: Column, closures: Column, limits: Column) -> Column:
+    """Whether an atom has more bonds than its limit: bond ends are sorted by atom and added up."""
+    end = lambda atom, sign: F.struct(atom.alias("atom"), S.bond_valence(sign).alias("order"))
+    chain = F.filter(F.transform(links, lambda x, i: F.struct(x["parent"].alias("src"), i.alias("dst"), x["sign"].alias("sign"))), lambda b: b["src"] >= 0)
+    ends = let(F.concat(chain, closures), lambda bonds: F.sort_array(F.concat(
+        F.transform(bonds, lambda b: end(b["src"], b["sign"])), F.transform(bonds, lambda b: end(b["dst"], b["sign"])))))
+
+    def add(state: Column, x: Column) -> Column:
+        total = F.when(x["atom"] == state["atom"], state["total"]).otherwise(0) + x["order"]
+        over = state["over"] | F.coalesce(total > F.get(limits, x["atom"]), F.lit(False))
+        return F.struct(x["atom"].alias("atom"), total.alias("total"), over.alias("over"))
+
+    return F.aggregate(ends, F.struct(F.lit(-1).alias("atom"), F.lit(0).alias("total"), F.lit(False).alias("over")), add, lambda state: state["over"])
+
+
+def read_structure(smiles: Column) -> Column:
+    """The molecule that a structure string describes.
+
+    A struct of ``reason`` (why it is invalid, or null), ``atoms``, ``bonds`` (``src`` < ``dst``, ``order``, and
+    ``closure`` for those that a ring label makes) and ``parents`` (the atom each atom follows, or -1).
+    Invalid structures have only a reason.
+    """
+    kind = "struct<reason:string,atoms:array<struct<element:string,aromatic:boolean,charge:int,isotope:int,explicit_h:int>>," \
+           "bonds:array<struct<src:int,dst:int,order:string,closure:boolean>>,parents:array<int>>"
+    fails = lambda reason: F.struct(F.lit(reason).alias("reason"), *[F.lit(None).alias(x) for x in ("atoms", "bonds", "parents")]).cast(kind)
+
+    def molecule(walk: Column, tokens: Column) -> Column:
+        def bonds(atoms: Column) -> Column:
+            both = lambda a, b: F.get(atoms, a)["aromatic"] & F.get(atoms, b)["aromatic"]
+            bond = lambda a, b, sign, closure: F.struct(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst"),
+                                                        S.bond_order_name(sign, both(a, b)).alias("order"), F.lit(closure).alias("closure"))
+            chain = F.filter(F.transform(walk["links"], lambda x, i: bond(x["parent"], i, x["sign"], False)), lambda b: b["src"] >= 0)
+            return F.concat(chain, F.transform(walk["closures"], lambda x: bond(x["src"], x["dst"], x["sign"], True)))
+
+        return let(F.transform(tokens, _describe_atom), lambda atoms: F.struct(
+            F.lit(None).cast("string").alias("reason"), atoms.alias("atoms"), bonds(atoms).alias("bonds"),
+            F.transform(walk["links"], lambda x: x["parent"]).alias("parents")).cast(kind))
+
+    def judge(tokens: Column) -> Column:
+        walk = F.aggregate(tokens, F.struct(*[F.expr(v).alias(k) for k, v in _STATE.items()]), _read_token)
+        atoms = F.filter(tokens, lambda t: ~F.substring(t, 1, 1).isin(_NOT_ATOMS))
+        return F.when(F.array_join(tokens, "") != smiles, fails("unknown_token")).otherwise(let(walk, lambda w: (
+            F.when(~w["balanced"] | (F.size(w["branches"]) > 0), fails("unbalanced_branch"))
+            .when(F.size(w["labels"]) > 0, fails("unpaired_ring_label"))
+            .otherwise(let(atoms, lambda a: F.when(let(F.transform(a, S.valence_limit), lambda limits: _overloaded(w["links"], w["closures"], limits)), fails("excess_valence"))
+                           .otherwise(molecule(w, a)))))))
+
+    tokens = F.regexp_extract_all(smiles, F.lit(S.TOKEN_PATTERN), 0)
+    return F.when(smiles.isNull() | (smiles == ""), fails("empty")).otherwise(let(tokens, judge))
+
+
+def neighbour_lists(molecule: Column) -> Column:
+    """For each atom, the bonds to its neighbours as structs of ``order`` and ``atom``."""
+    end = lambda atom, order, other: F.struct(atom.alias("atom"), order.alias("order"), other.alias("other"))
+    marks = F.transform(molecule["atoms"], lambda _, i: end(i, F.lit(""), F.lit(-1)))  # one before the bonds of each atom
+    ends = F.sort_array(F.concat(marks, F.transform(molecule["bonds"], lambda b: end(b["src"], b["order"], b["dst"])),
+                                 F.transform(molecule["bonds"], lambda b: end(b["dst"], b["order"], b["src"]))))
+    none = F.array().cast("array<struct<order:string,atom:int>>")
+    state = lambda done, now: F.struct(done.alias("done"), now.alias("now"))
+    return F.aggregate(
+        ends, state(F.array().cast("array<array<struct<order:string,atom:int>>>"), none),
+        lambda s, e: F.when(e["other"] < 0, state(F.concat(s["done"], F.array(s["now"])), none))
+        .otherwise(state(s["done"], F.concat(s["now"], F.array(F.struct(e["order"].alias("order"), e["other"].alias("atom")))))),
+        lambda s: F.slice(F.concat(s["done"], F.array(s["now"])), 2, F.size(s["done"])))
+
+
+def ring_bonds(molecule: Column) -> Column:
+    """The bonds that lie on a ring, as distinct structs of ``src`` and ``dst``.
+
+    Chain bonds form a tree, and each closure adds one ring: itself and the way between its atoms in the
+    tree. A bond lies on some ring exactly when it lies on one of these. Atoms are numbered along the tree, so
+    the way leads from the later atom up to the first one that isn't after the earlier atom, and from that one up to the same place.
+    """
+    def climb(start: Column, stop: Column) -> Column:
+        return F.aggregate(F.sequence(stop, start), F.struct(start.alias("at"), F.array().cast("array<int>").alias("way")),
+                           lambda s, _: F.when(s["at"] > stop, F.struct(F.get(molecule["parents"], s["at"]).alias("at"), F.concat(s["way"], F.array(s["at"])).alias("way"))).otherwise(s))
+
+    bond = lambda src, dst: F.struct(src.alias("src"), dst.alias("dst"))
+    ring = lambda c, way: F.concat(F.array(bond(c["src"], c["dst"])), F.transform(way, lambda v: bond(F.get(molecule["parents"], v), v)))
+    rings = F.transform(F.filter(molecule["bonds"], lambda b: b["closure"]), lambda c: let(
+        climb(c["dst"], c["src"]), lambda up: F.when(up["at"] < 0, F.array().cast("array<struct<src:int,dst:int>>"))  # the label joins two pieces
+        .otherwise(ring(c, F.concat(up["way"], climb(c["src"], up["at"])["way"])))))
+    return F.array_distinct(F.flatten(rings))
+
+
+def _hydrogens(atom: Column, orders: Column) -> Column:
+    """Hydrogens as written, or as many as an atom's usual valence leaves."""
+    element, aromatic = atom["element"], atom["aromatic"]
+    usual = (F.when(aromatic & (element == "C"), 3).when(aromatic & element.isin("N", "P", "B"), F.when(orders <= 2, 2).otherwise(3))
+             .when(aromatic & element.isin("O", "S"), 2)
+             .when(element == "C", 4).when(element == "B", 3)
+             .when(element.isin("N", "P"), F.when(orders <= 3, 3).otherwise(5))
+             .when(element == "O", 2)
+             .when(element == "S", F.when(orders <= 2, 2).when(orders <= 4, 4).otherwise(6))
+             .when(element.isin("F", "Cl", "Br", "I"), 1).otherwise(0))
+    return F.coalesce(atom["explicit_h"].cast("long"), F.greatest(usual - orders, F.lit(0).cast("long")))
+
+
+def circular_bits(molecule: Column, radius: int, fp_size: int) -> Column:
+    """Sorted on-bits of a molecule's circular fingerprint.
+
+    Round 0 hashes each atom's own properties; round k hashes its id of round k-1 with the sorted bond orders
+    and ids of its neighbours. So an id depends only on the surroundings within k bonds, never on atom
+    order. The ids of all rounds are folded into ``fp_size`` bits.
+    """
+    def first_ids(neighbours: Column, rings: Column) -> Column:
+        orders = lambda bonds: F.aggregate(bonds, F.lit(0).cast("long"), lambda n, b: n + F.when(b["order"] == "double", 2).when(b["order"] == "triple", 3).otherwise(1))
+        return F.transform(molecule["atoms"], lambda a, i: let(F.get(neighbours, i), lambda bonds: F.xxhash64(
+            a["element"], a["aromatic"], a["charge"], F.coalesce(a["isotope"], F.lit(0)), F.size(bonds).cast("long"), _hydrogens(a, orders(bonds)), F.array_contains(rings, i))))
 
-def annotate_tokens(structs: DataFrame, id_col: str, smiles_col: str) -> DataFrame:
-    """One row per token with its kind, branch depth, piece, atom index and anchor atom.
+    def rounds(neighbours: Column, ids: Column, k: int) -> Column:
+        if k > radius:
+            return ids
+        around = lambda i: F.sort_array(F.transform(F.get(neighbours, i), lambda b: F.struct(b["order"].alias("order"), F.get(ids, b["atom"]).alias("nh"))))
+        return let(F.transform(ids, lambda h, i: F.xxhash64(F.lit(k), h, around(i))), lambda following: F.concat(ids, rounds(neighbours, following, k + 1)))
 
-    ``depth`` is the number of open branches before the token (for '(' the depth it opens
-    from, for ')' the depth it closes). ``src`` is the atom a chain atom bonds to: the last
-    earlier atom at its depth in its piece, or, directly after '(', the atom the branch
-    opens from. ``ring_atom`` is the atom a ring label belongs to.
-    """
-    tok = F.col("tok")
-    base = (structs.select(F.col(id_col).alias("mol_id"), F.col(smiles_col).alias("smiles"))
-            .filter(F.col("smiles").isNotNull() & (F.col("smiles") != ""))
-            .select("mol_id", F.posexplode(F.regexp_extract_all("smiles", F.lit(S.TOKEN_PATTERN), 0))
-                    .alias("pos", "tok")))
-    k = base.withColumn("kind", S.token_kind(tok))
-    is_atom = F.col("kind") == "atom"
-    delta = F.when(F.col("kind") == "open", 1).when(F.col("kind") == "close", -1).otherwise(0)
-    sym = S.atom_symbol(tok)
-    k = (k.withColumn("delta", delta)
-          .withColumn("symbol", F.when(is_atom, sym))
-          .withColumn("aromatic", F.when(is_atom, S.is_aromatic(sym)))
-          .withColumn("vlimit", F.when(is_atom, S.valence_limit(tok)))
-          .withColumn("lv", F.sum("delta").over(_run("mol_id")))
-          .withColumn("piece", F.sum(F.when(F.col("kind") == "dot", 1).otherwise(0)).over(_run("mol_id")))
-          .withColumn("atom_idx", F.when(is_atom, (F.sum(is_atom.cast("int")).over(_run("mol_id")) - 1).cast("int")))
-          .withColumn("prev_kind", F.lag("kind").over(Window.partitionBy("mol_id").orderBy("pos")))
-          .withColumn("prev_tok", F.lag("tok").over(Window.partitionBy("mol_id").orderBy("pos")))
-          .withColumn("prev_sig", F.last(F.when(F.col("kind") != "bond", F.col("kind")), True).over(_prev("mol_id")))
-          .withColumn("ring_atom", F.last("atom_idx", True).over(_prev("mol_id")))
-          .withColumn("ring_arom", F.last("aromatic", True).over(_prev("mol_id")))
-          .withColumn("ring_vlimit", F.last(F.when(is_atom, F.coalesce("vlimit", F.lit(-1))), True).over(_prev("mol_id")))
-          .withColumn("depth", F.col("lv") - F.col("delta")))
-    wd = _prev("mol_id", "piece", "depth")
-    k = (k.withColumn("same_src", F.last("atom_idx", True).over(wd))
-          .withColumn("same_arom", F.last("aromatic", True).over(wd))
-          .withColumn("same_vlimit", F.last(F.when(is_atom, F.coalesce("vlimit", F.lit(-1))), True).over(wd)))
-    is_open = F.col("kind") == "open"
-    k = (k.withColumn("open_src", F.last(F.when(is_open, F.col("same_src")), True).over(_prev("mol_id")))
-          .withColumn("open_arom", F.last(F.when(is_open, F.col("same_arom")), True).over(_prev("mol_id")))
-          .withColumn("open_vlimit", F.last(F.when(is_open, F.col("same_vlimit")), True).over(_prev("mol_id"))))
-    after_open = F.col("prev_sig") == "open"
-    chained = F.col("prev_sig").isin("atom", "ring", "close")
-    k = (k.withColumn("src", F.when(is_atom, F.when(after_open, F.col("open_src"))
-                                     .when(chained, F.col("same_src"))))
-          .withColumn("src_arom", F.when(after_open, F.col("open_arom")).otherwise(F.col("same_arom")))
-          .withColumn("src_vlimit", F.when(after_open, F.col("open_vlimit")).otherwise(F.col("same_vlimit")))
-          .withColumn("bond_sym", F.when(F.col("prev_kind") == "bond", F.col("prev_tok"))))
-    return k.select("mol_id", "pos", "tok", "kind", "delta", "lv", "depth", "piece", "atom_idx",
-                    "symbol", "aromatic", "vlimit", "prev_kind", "src", "src_arom", "src_vlimit",
-                    "bond_sym", "ring_atom", "ring_arom", "ring_vlimit")
+    rings = F.flatten(F.transform(ring_bonds(molecule), lambda b: F.array(b["src"], b["dst"])))
+    ids = let(neighbour_lists(molecule), lambda n: let(let(rings, lambda r: first_ids(n, r)), lambda h: rounds(n, h, 1)))
+    return F.sort_array(F.array_distinct(F.transform(ids, lambda h: F.pmod(h, F.lit(fp_size)).cast("int"))))
 
 
 @dataclass
 class MoleculeGraphs:
     """Lazy tables derived from one column of structure strings.
 
-    ``validation`` has one row per input row; ``atoms``, ``bonds`` and ``rings`` cover
-    valid structures only.
+    ``validation`` has one row per input row; all others cover valid structures only.
     """
 
     structs: DataFrame
     id_col: str = "molregno"
     smiles_col: str = "canonical_smiles"
 
-    checkpoint: bool = True
-
-    def _cut(self, df: DataFrame) -> DataFrame:
-        """Materialize into the shared checkpoint folder: later tables read it back instead
-        of re-running the token windows, and a lost executor recomputes only from here."""
-        limit_plan_strings(df.sparkSession)
-        if not self.checkpoint:
-            return df
-        checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-
-    @cached_property
-    def tokens(self) -> DataFrame:
-        return self._cut(annotate_tokens(self.structs, self.id_col, self.smiles_col))
-
-    @cached_property
-    def _ring_bonds_all(self) -> DataFrame:
-        rings = self.tokens.filter(F.col("kind") == "ring").withColumn(
-            "label", F.regexp_replace("tok", "%", "").cast("int"))
-        n = F.row_number().over(Window.partitionBy("mol_id", "label").orderBy("pos"))
-        rings = rings.withColumn("pair", F.floor((n + 1) / 2))
-        return (rings.groupBy("mol_id", "label", "pair")
-                .agg(F.count(F.lit(1)).alias("uses"),
-                     F.min_by("ring_atom", "pos").alias("a1"), F.max_by("ring_atom", "pos").alias("a2"),
-                     F.min_by("ring_arom", "pos").alias("r1"), F.max_by("ring_arom", "pos").alias("r2"),
-                     F.min_by("ring_vlimit", "pos").alias("v1"), F.max_by("ring_vlimit", "pos").alias("v2"),
-                     F.max("bond_sym").alias("sym")))
-
     @cached_property
-    def _all_bonds(self) -> DataFrame:
-        """Chain and ring bonds of every parsed structure, valid or not."""
-        chain = (self.tokens.filter((F.col("kind") == "atom") & F.col("src").isNotNull())
-                 .select("mol_id", F.col("src").alias("a1"), F.col("atom_idx").alias("a2"),
-                         F.col("src_arom").alias("r1"), F.col("aromatic").alias("r2"),
-                         F.col("src_vlimit").alias("v1"), F.coalesce("vlimit", F.lit(-1)).alias("v2"),
-                         F.col("bond_sym").alias("sym"), F.lit(False).alias("ring")))
-        ring = (self._ring_bonds_all.filter((F.col("uses") == 2) & (F.col("a1") != F.col("a2")))
-                .select("mol_id", "a1", "a2", "r1", "r2", "v1", "v2", "sym", F.lit(True).alias("ring")))
-        return chain.unionByName(ring)
+    def _dealt(self) -> DataFrame:
+        """The structures in enough tasks for all cores: a molecule takes up to a millisecond, and few small
+        files would leave most cores idle. Tables of many files are read as they are, without a shuffle."""
+        cores = self.structs.sparkSession.sparkContext.defaultParallelism
+        return self.structs if len(self.structs.inputFiles()) >= cores else self.structs.repartition(2 * cores)
+
+    def _rows(self, rows: Callable[[Column], Column]) -> DataFrame:
+        """The id and the structs that ``rows`` makes of each valid molecule. The generator holds the whole
+        expression, so the optimizer can't repeat it in a filter."""
+        return self._dealt.select(self.id_col, F.inline(let(read_structure(F.col(self.smiles_col)),
+                                                             lambda m: F.when(m["reason"].isNull(), rows(m)))))
 
     @cached_property
     def validation(self) -> DataFrame:
         """Valid flag and first failing reason per input row."""
-        t = self.tokens
-        branch = (t.groupBy("mol_id").agg(
-            ((F.min("lv") < 0) | (F.sum("delta") != 0)
-             | (F.count_if((F.col("kind") == "open")
-                           & ~F.coalesce(F.col("prev_kind").isin("atom", "ring", "close"), F.lit(False))) > 0))
-            .alias("bad_branch")))
-        rings = (self._ring_bonds_all.groupBy("mol_id")
-                 .agg((F.count_if(F.col("uses") != 2) > 0).alias("bad_ring")))
-        b = self._all_bonds
-        ends = (b.select("mol_id", F.col("a1").alias("atom"), F.col("v1").alias("lim"), S.bond_valence(F.col("sym")).alias("o"))
-                .unionByName(b.select("mol_id", F.col("a2").alias("atom"), F.col("v2").alias("lim"),
-                                      S.bond_valence(F.col("sym")).alias("o"))))
-        valence = (ends.filter(F.col("lim") >= 0).groupBy("mol_id", "atom", "lim").agg(F.sum("o").alias("o"))
-                   .groupBy("mol_id").agg((F.count_if(F.col("o") > F.col("lim")) > 0).alias("bad_valence")))
-        s = F.col(self.smiles_col)
-        base = self.structs.select(F.col(self.id_col).alias("mol_id"), s.alias("smiles"))
-        joined = (base.join(branch, "mol_id", "left").join(rings, "mol_id", "left")
-                  .join(valence, "mol_id", "left"))
-        reason = (F.when(F.col("smiles").isNull() | (F.col("smiles") == ""), "empty")
-                  .when(F.regexp_replace("smiles", S.TOKEN_PATTERN, "") != "", "unknown_token")
-                  .when(F.coalesce("bad_branch", F.lit(False)), "unbalanced_branch")
-                  .when(F.coalesce("bad_ring", F.lit(False)), "unpaired_ring_label")
-                  .when(F.coalesce("bad_valence", F.lit(False)), "excess_valence"))
-        return joined.select(F.col("mol_id").alias(self.id_col), reason.isNull().alias("valid"),
-                             reason.alias("reason"))
-
-    @cached_property
-    def _valid_ids(self) -> DataFrame:
-        return self.validation.filter("valid").select(F.col(self.id_col).alias("mol_id"))
+        judged = let(read_structure(F.col(self.smiles_col))["reason"], lambda r: F.array(F.struct(r.isNull().alias("valid"), r.alias("reason"))))
+        return self._dealt.select(self.id_col, F.inline(judged))
 
     @cached_property
     def atoms(self) -> DataFrame:
         """One row per atom of each valid structure, in order of appearance."""
-        tok = F.col("tok")
-        a = self.tokens.filter(F.col("kind") == "atom").join(self._valid_ids, "mol_id", "left_semi")
-        return a.select(F.col("mol_id").alias(self.id_col), "atom_idx",
-                        S.element_of(F.col("symbol")).alias("element"),
-                        F.col("aromatic"),
-                        S.bracket_charge(tok).alias("charge"),
-                        S.bracket_isotope(tok).alias("isotope"),
-                        S.bracket_h(tok).alias("explicit_h"))
+        names = ("element", "aromatic", "charge", "isotope", "explicit_h")
+        return self._rows(lambda m: F.transform(m["atoms"], lambda a, i: F.struct(i.alias("atom_idx"), *[a[n].alias(n) for n in names])))
 
     @cached_property
     def bonds(self) -> DataFrame:
         """One row per bond of each valid structure, ``src < dst``."""
-        b = self._all_bonds.join(self._valid_ids, "mol_id", "left_semi")
-        order = S.bond_order_name(F.col("sym"), F.col("r1") & F.col("r2"))
-        return b.select(F.col("mol_id").alias(self.id_col),
-                        F.least("a1", "a2").alias("src"), F.greatest("a1", "a2").alias("dst"),
-                        order.alias("order"), F.col("ring").alias("closure"))
+        return self._rows(lambda m: m["bonds"])
 
     @cached_property
     def rings(self) -> DataFrame:
-        """Ring membership per atom: bonds on a cycle and whether the atom lies on one.
-
-        Chain bonds form a spanning forest; each ring closure adds one cycle made of the
-        closure and the forest path between its atoms. A bond lies on some cycle exactly
-        when it lies on one of these cycles, so climbing parent pointers from both ends of
-        every closure to their lowest common ancestor marks all ring bonds. Parent arrays
-        are per molecule and the climb is a JVM-side array fold.
-
-        The parent array (``-1`` for the first atom of each piece) is the output of a
-        grouping, so the optimizer cannot inline its construction into the climb and
-        each climb step is one array read.
-        """
-        mid = self.id_col
-        b = self.bonds
-        chain = b.filter(~F.col("closure")).select(mid, F.col("dst").alias("atom_idx"), F.col("src").alias("parent"))
-        parents = (self.atoms.select(mid, "atom_idx").join(chain, [mid, "atom_idx"], "left")
-                   .groupBy(mid)
-                   .agg(F.transform(F.array_sort(F.collect_list(F.struct(
-                       "atom_idx", F.coalesce("parent", F.lit(-1)).alias("p")))), lambda x: x["p"]).alias("parents")))
-        closures = b.filter(F.col("closure")).select(mid, F.col("src").alias("a"), F.col("dst").alias("b"))
-        climb = (closures.join(parents, mid)
-                 .withColumn("cb", F.expr(
-                     "aggregate(sequence(0, b), named_struct('x', b, 'path', cast(array() as array<int>)),"
-                     " (acc, i) -> if(acc.x > a, named_struct('x', element_at(parents, acc.x + 1),"
-                     " 'path', concat(acc.path, array(acc.x))), acc))"))
-                 .withColumn("lca", F.col("cb.x"))
-                 .withColumn("ca", F.expr(
-                     "aggregate(sequence(0, a), named_struct('x', a, 'path', cast(array() as array<int>)),"
-                     " (acc, i) -> if(acc.x > lca, named_struct('x', element_at(parents, acc.x + 1),"
-                     " 'path', concat(acc.path, array(acc.x))), acc))"))
-                 .filter(F.col("lca") >= 0))
-        tree_edges = climb.select(mid, "parents", F.explode(F.concat("cb.path", "ca.path")).alias("v")).select(
-            mid, F.element_at("parents", F.col("v") + 1).alias("src"), F.col("v").alias("dst"))
-        ring_edges = tree_edges.unionByName(climb.select(mid, F.col("a").alias("src"), F.col("b").alias("dst"))).distinct()
-        per_atom = (ring_edges.select(mid, F.col("src").alias("atom_idx"))
-                    .unionByName(ring_edges.select(mid, F.col("dst").alias("atom_idx")))
-                    .groupBy(mid, "atom_idx").agg(F.count(F.lit(1)).cast("int").alias("ring_bonds")))
-        out = self.atoms.select(mid, "atom_idx").join(per_atom, [mid, "atom_idx"], "left")
-        rb = F.coalesce("ring_bonds", F.lit(0))
-        return self._cut(out.select(mid, "atom_idx", (rb > 0).alias("in_ring"), rb.alias("ring_bonds")))
-
-    @cached_property
-    def adjacency(self) -> DataFrame:
-        """Bonds in both directions: (id, atom, nbr, order)."""
-        mid = self.id_col
-        b = self.bonds
-        return (b.select(mid, F.col("src").alias("atom"), F.col("dst").alias("nbr"), "order")
-                .unionByName(b.select(mid, F.col("dst").alias("atom"), F.col("src").alias("nbr"), "order")))
+        """How many of each atom's bonds lie on a ring, and whether any does."""
+        count = lambda bonds, i: F.size(F.filter(bonds, lambda b: (b["src"] == i) | (b["dst"] == i)))
+        return self._rows(lambda m: let(ring_bonds(m), lambda bonds: F.transform(m["atoms"], lambda _, i: let(
+            count(bonds, i), lambda n: F.struct(i.alias("atom_idx"), (n > 0).alias("in_ring"), n.alias("ring_bonds"))))))
 
     def neighbourhoods(self, radius: int = 2) -> DataFrame:
-        """For each atom and r in 0..radius, the atoms within r bonds and the bonds among them.
-
-        Each step expands the sets by one bond with a join on the adjacency table, so
-        the work is one join and one grouping per radius step.
-        """
-        mid = self.id_col
-        adj = self.adjacency.select(mid, "atom", "nbr")
-        cur = self.atoms.select(mid, F.col("atom_idx"), F.array(F.col("atom_idx")).alias("atoms"))
-        levels = [cur.withColumn("r", F.lit(0))]
-        for r in range(1, radius + 1):
-            members = cur.select(mid, "atom_idx", F.explode("atoms").alias("m"))
-            nbrs = (members.join(adj.withColumnRenamed("atom", "m"), [mid, "m"])
-                    .select(mid, "atom_idx", F.col("nbr").alias("m")))
-            cur = (members.unionByName(nbrs).groupBy(mid, "atom_idx")
-                   .agg(F.array_sort(F.collect_set("m")).alias("atoms")))
-            levels.append(cur.withColumn("r", F.lit(r)))
-        sets = levels[0]
-        for lv in levels[1:]:
-            sets = sets.unionByName(lv)
-        b = self.bonds.select(mid, F.col("src").alias("m"), "dst")
-        inside = (sets.select(mid, "atom_idx", "r", "atoms", F.explode("atoms").alias("m"))
-                  .join(b, [mid, "m"])
-                  .filter(F.array_contains("atoms", F.col("dst")))
-                  .groupBy(mid, "atom_idx", "r").agg(F.count(F.lit(1)).cast("int").alias("n_bonds")))
-        return (sets.join(inside, [mid, "atom_idx", "r"], "left")
-                .select(mid, "atom_idx", F.col("r").cast("int").alias("r"), "atoms",
-                        F.coalesce("n_bonds", F.lit(0)).alias("n_bonds")))
+        """For each atom and r in 0..radius, the atoms within r bonds and the number of bonds among them."""
+        def grow(neighbours: Column, sets: Column, r: int) -> Column:
+            bonds = lambda s: F.aggregate(s, F.lit(0), lambda n, a: n + F.size(F.filter(F.get(neighbours, a), lambda b: (b["atom"] > a) & F.array_contains(s, b["atom"]))))
+            level = F.transform(sets, lambda s, i: F.struct(i.alias("atom_idx"), F.lit(r).alias("r"), s.alias("atoms"), bonds(s).alias("n_bonds")))
+            if r == radius:
+                return level
+            wider = F.transform(sets, lambda s: F.sort_array(F.array_distinct(F.concat(s, F.flatten(F.transform(s, lambda a: F.transform(F.get(neighbours, a), lambda b: b["atom"])))))))
+            return F.concat(level, let(wider, lambda w: grow(neighbours, w, r + 1)))
+
+        return self._rows(lambda m: let(neighbour_lists(m), lambda n: grow(n, F.transform(m["atoms"], lambda _, i: F.array(i)), 0)))
 
     def fingerprints(self, radius: int = 2, fp_size: int = 1024) -> DataFrame:
-        """Circular fingerprint per valid structure as sorted on-bit positions.
-
-        Round 0 hashes each atom's invariants (element, aromaticity, charge, isotope,
-        heavy degree, hydrogens, ring membership); round k hashes the round k-1 id with
-        the sorted (bond order, neighbour id) list, so the id depends only on the
-        environment within k bonds, never on atom order. Every id of every round is
-        folded into ``fp_size`` bits.
-        """
-        mid = self.id_col
-        adj = self.adjacency
-        valence = F.when(F.col("order") == "double", 2).when(F.col("order") == "triple", 3).otherwise(1)
-        deg = adj.groupBy(mid, "atom").agg(F.count(F.lit(1)).alias("degree"), F.sum(valence).alias("vsum"))
-        a = (self.atoms.join(deg.withColumnRenamed("atom", "atom_idx"), [mid, "atom_idx"], "left")
-             .join(self.rings.select(mid, "atom_idx", "in_ring"), [mid, "atom_idx"], "left"))
-        vsum = F.coalesce("vsum", F.lit(0))
-        el, ar = F.col("element"), F.col("aromatic")
-        default_valence = (F.when(ar & (el == "C"), 3).when(ar & el.isin("N", "P", "B"), F.when(vsum <= 2, 2).otherwise(3))
-                           .when(ar & el.isin("O", "S"), 2)
-                           .when(el == "C", 4).when(el == "B", 3)
-                           .when(el.isin("N", "P"), F.when(vsum <= 3, 3).otherwise(5))
-                           .when(el == "O", 2)
-                           .when(el == "S", F.when(vsum <= 2, 2).when(vsum <= 4, 4).otherwise(6))
-                           .when(el.isin("F", "Cl", "Br", "I"), 1).otherwise(0))
-        hydrogens = F.coalesce(F.col("explicit_h"), F.greatest(default_valence - vsum, F.lit(0)))
-        ids = a.select(mid, "atom_idx", F.xxhash64(el, ar, "charge", F.coalesce("isotope", F.lit(0)),
-                                                   F.coalesce("degree", F.lit(0)), hydrogens,
-                                                   F.coalesce("in_ring", F.lit(False))).alias("h"))
-        ids = self._cut(ids)
-        rounds = [ids]
-        cur = ids
-        for k in range(1, radius + 1):
-            env = (adj.join(cur.withColumnRenamed("atom_idx", "nbr").withColumnRenamed("h", "nh"), [mid, "nbr"])
-                   .groupBy(mid, "atom").agg(F.array_sort(F.collect_list(F.struct("order", "nh"))).alias("env")))
-            cur = (cur.join(env.withColumnRenamed("atom", "atom_idx"), [mid, "atom_idx"], "left")
-                   .select(mid, "atom_idx", F.xxhash64(F.lit(k), "h", F.coalesce(
-                       "env", F.array().cast("array<struct<order:string,nh:bigint>>"))).alias("h")))
-            rounds.append(cur)
-        allh = rounds[0]
-        for r in rounds[1:]:
-            allh = allh.unionByName(r)
-        return (allh.groupBy(mid).agg(F.array_sort(F.collect_set(F.pmod("h", F.lit(fp_size)).cast("int"))).alias("on_bits"))
-                .select(mid, "on_bits"))
+        """Circular fingerprint per valid structure as sorted on-bit positions."""
+        return self._rows(lambda m: F.array(F.struct(circular_bits(m, radius, fp_size).alias("on_bits"))))
