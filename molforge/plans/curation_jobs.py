@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molforge.operators import curation as C
+from molforge.operators import evidence as V
 from molforge.session import checkpoint_dir
 from molforge.sources import io
 from molforge.sources.tables import Tables
@@ -88,3 +89,14 @@ def target_evidence_summary(spark: SparkSession, location: str, min_active: int
     return C.eligible_targets(labelled_pairs(spark, location), min_active, min_inactive, min_docs) \
         .select("target_public_id", F.col("actives").cast("long"), F.col("inactives").cast("long"),
                 F.col("documents").cast("long"))
+
+
+def target_label_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    """How often repeated measurements disagree about activity, per target."""
+    return V.label_conflicts(labelled_pairs(spark, location), quality_filtered_activities(spark, location), parent_structures(spark, location))
+
+
+def explain_missing_targets(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each target of the source is modelled and, if not, where its data run out."""
+    return V.explain_targets(Tables(spark, location)["target_dictionary"], target_classes(spark, location),
+                             activity_targets(spark, location), labelled_pairs(spark, location))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from molforge.operators import evaluation as E
 from molforge.operators import network as N
+from molforge.operators import screening as S
+from molforge.operators.estimator import MultiTaskNetworkModel
 from molforge.operators.labels import observed_labels
 from molforge.operators.splits import assign_folds
 from molforge.plans.build import TrainingSet
@@ -40,7 +42,7 @@ def fit_final_model(spark: SparkSession, location: str, **settings) -> DataFrame
     params, tr = fit_all(ts, **settings)
     out = output_dir(spark, io.output_name(ts.release, ts.family, "model"))
     stored = write_model(ts, params, out)
-    N.quantize(stored).write.mode("overwrite").parquet(os.path.join(out, "params_int8"))
+    write_small_copy(stored, out)
     tr.loss_history().drop("model_id").write.mode("overwrite").parquet(os.path.join(out, "loss_history"))
     return stored
 
@@ -56,6 +58,23 @@ def write_model(ts: TrainingSet, params: dict, out: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "params"))
 
 
+def write_small_copy(stored: DataFrame, out: str) -> DataFrame:
+    """Write an 8-bit copy of stored parameters to ``out``; returns it as stored."""
+    N.quantize(stored).write.mode("overwrite").parquet(os.path.join(out, "params_int8"))
+    return stored.sparkSession.read.parquet(os.path.join(out, "params_int8"))
+
+
+def predict_off_targets(spark: SparkSession, location: str, **settings) -> DataFrame:
+    """Targets a molecule was never measured on, but for which the model gives it a high probability.
+
+    Measured targets and low scores are dropped inside each molecule's arrays, so only the pairs found become rows.
+    """
+    ts = training_set(spark, location)
+    params, _ = fit_all(ts, **settings)
+    scored = MultiTaskNetworkModel(params).setParams(fpSize=ts.fp_size).transform(ts.examples)
+    return S.unmeasured_hits(scored, ts.tasks)
+
+
 def training_loss_history(spark: SparkSession, location: str, **settings) -> DataFrame:
     ts = training_set(spark, location)
     _, tr = fit_all(ts, **settings)

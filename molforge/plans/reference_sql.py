@@ -95,6 +95,45 @@ HAVING count(*) FILTER (WHERE active = 1) >= 100 AND count(*) FILTER (WHERE acti
    AND count(DISTINCT doc_id) >= 2
 """
 
+TARGET_LABEL_CONFLICTS_SQL = f"""
+WITH pairs AS (SELECT *, {THRESHOLD_SQL} AS threshold FROM ({LABELLED_PAIRS_SQL}) l),
+measured AS (
+  SELECT DISTINCT p.parent_molregno AS molregno, q.tid, q.activity_id, q.standard_value
+  FROM ({QUALITY_FILTERED_SQL}) q JOIN ({PARENT_STRUCTURES_SQL}) p ON q.molregno = p.molregno
+  WHERE q.standard_value IS NOT NULL
+), judged AS (
+  SELECT p.target_public_id, p.molregno, p.tid, any_value(p.active) AS active, any_value(p.threshold) AS threshold, count(m.activity_id) AS n,
+         count(*) FILTER (WHERE m.standard_value <= p.threshold) AS below, count(*) FILTER (WHERE m.standard_value > p.threshold) AS above,
+         median(m.standard_value) AS middle
+  FROM pairs p LEFT JOIN measured m ON p.molregno = m.molregno AND p.tid = m.tid
+  GROUP BY p.target_public_id, p.molregno, p.tid
+)
+SELECT target_public_id, count(*) AS pairs, count(*) FILTER (WHERE n >= 2) AS remeasured,
+       count(*) FILTER (WHERE below > 0 AND above > 0) AS conflicting,
+       count(*) FILTER (WHERE active = 1 AND middle > threshold) AS median_inactive
+FROM judged GROUP BY target_public_id
+"""
+
+EXPLAIN_MISSING_TARGETS_SQL = f"""
+WITH counts AS (
+  SELECT t.public_id AS target_public_id,
+    (SELECT count(DISTINCT activity_id) FROM ({ACTIVITY_TARGETS_SQL}) a WHERE a.target_public_id = t.public_id) AS activities,
+    (SELECT count(DISTINCT activity_id) FROM ({QUALITY_FILTERED_SQL}) q WHERE q.target_public_id = t.public_id) AS good_activities,
+    (SELECT count(*) FROM ({LABELLED_PAIRS_SQL}) l WHERE l.target_public_id = t.public_id AND active = 1) AS actives,
+    (SELECT count(*) FROM ({LABELLED_PAIRS_SQL}) l WHERE l.target_public_id = t.public_id AND active = 0) AS inactives,
+    (SELECT count(DISTINCT doc_id) FROM ({LABELLED_PAIRS_SQL}) l WHERE l.target_public_id = t.public_id) AS documents
+  FROM (SELECT DISTINCT public_id FROM target_dictionary) t
+)
+SELECT *, CASE
+  WHEN target_public_id IN (SELECT target_public_id FROM ({TARGET_EVIDENCE_SUMMARY_SQL}) e) THEN NULL
+  WHEN target_public_id NOT IN (SELECT public_id FROM target_dictionary WHERE target_type = 'SINGLE PROTEIN') THEN 'not_single_protein'
+  WHEN target_public_id NOT IN (SELECT target_public_id FROM ({TARGET_CLASSES_SQL}) c) THEN 'no_class'
+  WHEN activities = 0 THEN 'no_activities' WHEN good_activities = 0 THEN 'no_good_activities'
+  WHEN actives + inactives = 0 THEN 'no_pairs' WHEN actives < 100 THEN 'few_actives'
+  WHEN inactives < 100 THEN 'few_inactives' ELSE 'few_documents' END AS reason
+FROM counts
+"""
+
 CURATION_SQL = {
     "activity_targets": ACTIVITY_TARGETS_SQL,
     "target_classes": TARGET_CLASSES_SQL,
@@ -109,6 +148,8 @@ CURATION_SQL = {
     "targets_with_inactives": TARGETS_WITH_INACTIVES_SQL,
     "targets_with_documents": TARGETS_WITH_DOCUMENTS_SQL,
     "target_evidence_summary": TARGET_EVIDENCE_SUMMARY_SQL,
+    "target_label_conflicts": TARGET_LABEL_CONFLICTS_SQL,
+    "explain_missing_targets": EXPLAIN_MISSING_TARGETS_SQL,
 }
 
 ELIGIBLE_LABELLED_PAIRS_SQL = f"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molforge.schemas import CURATION_TABLES, SOURCE_SCHEMAS
+from molforge.sources.database import read_sqlite
 
 
 def read_source(spark: SparkSession, location: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -16,8 +17,11 @@ def read_source(spark: SparkSession, location: str, table: str, fmt: str = "parq
 
     Parquet keeps filter pushdown and column pruning; only the columns a query uses are
     read. Formats other than parquet (csv, json, orc) go through the same declared schema.
+    With ``sqlite``, ``location`` is the database file.
     """
     schema = SOURCE_SCHEMAS[table]
+    if fmt == "sqlite":
+        return read_sqlite(spark, location, table, schema)
     path = os.path.join(location, f"{table}.{fmt}")
     reader = spark.read.schema(schema)
     if fmt == "csv":
@@ -110,3 +114,29 @@ def ingest_tables(spark: SparkSession, location: str, out_dir: str, fmt: str = "
     for name in tables or CURATION_TABLES:
         src[name].write.mode("overwrite").parquet(os.path.join(out_dir, f"{name}.parquet"))
     return Tables(spark, out_dir, "parquet")
+
+
+def profile_columns(tables: Tables, names: list[str] | None = None) -> DataFrame:
+    """What every column of some tables holds: ``table_name``, ``column_name``, ``rows``, ``nulls``, ``distinct_values`` and,
+    for text, ``longest`` in characters. NaN counts as null, and 0 and -0 are one value.
+
+    Each value becomes a row with its column's name. These are counted per value first, so a value
+    that fills a column costs one row per task in the shuffle.
+    """
+    parts = []
+    for name in names or CURATION_TABLES:
+        table = tables[name]
+        kinds = {f.name: f.dataType.typeName() for f in table.schema}
+        clean = {c: F.nanvl(F.col(c) + F.lit(0.0), F.lit(None)) if kind in ("double", "float") else F.col(c) for c, kind in kinds.items()}
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(kind == "string").alias("is_text"), clean[c].cast("string").alias("value"))
+                          for c, kind in kinds.items()])
+        values = table.select(F.inline(cells)).groupBy("column_name", "is_text", "value").agg(F.count("*").alias("n"))
+        parts.append(values.groupBy("column_name").agg(
+            F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"), F.count("value").alias("distinct_values"),
+            F.max(F.when(F.col("is_text"), F.length("value"))).alias("longest"))
+            .select(F.lit(name).alias("table_name"), "*"))
+    found = reduce(DataFrame.unionByName, parts)
+    columns = [(name, c) for name in names or CURATION_TABLES for c in tables[name].columns]
+    every = tables.spark.createDataFrame(columns, "table_name string, column_name string")
+    zero = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)  # columns of empty tables
+    return every.join(found, ["table_name", "column_name"], "left").select("table_name", "column_name", *map(zero, ["rows", "nulls", "distinct_values"]), "longest")

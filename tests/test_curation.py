@@ -21,6 +21,8 @@ CASES = {
     "targets_with_inactives": cj.targets_with_inactives,
     "targets_with_documents": cj.targets_with_documents,
     "target_evidence_summary": cj.target_evidence_summary,
+    "target_label_conflicts": cj.target_label_conflicts,
+    "explain_missing_targets": cj.explain_missing_targets,
 }
 
 
