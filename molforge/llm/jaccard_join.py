@@ -129,6 +129,7 @@ def _candidates(rows: DataFrame, threshold: int, n: int) -> tuple[DataFrame, Dat
 
     signed = (rows.select("key", F.arrow_udf(sign, "struct<n: long, id: long, signs: array<long>>")("text").alias("s"))
               .select("key", "s.*").checkpoint())
+    frequent.destroy()
     comparable = signed.where("key IS NOT NULL AND n > 0")
     copied = comparable.groupBy("id").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
     copies = comparable.select("id", "key").join(copied, "id").where("key != first").select("id", "key").distinct().checkpoint()

@@ -130,7 +130,7 @@ def shingle_sets(words: Words, n: int = 5) -> list[np.ndarray]:
     return sets
 
 
-def slices(texts: np.ndarray, most: int = 1 << 22):
+def slices(texts: np.ndarray, most: int = 1 << 20):
     """Ranges (i, j) of texts with about ``most`` bytes together, so that a batch's work arrays
     stay small. A longer text has a range of its own."""
     i = 0

@@ -54,6 +54,14 @@ def test_hosts_fall_by_their_documents(spark, odd_texts):
     assert host_rules.judge_documents(odd_texts.limit(0)).count() == 0
 
 
+def test_small_hosts_that_are_alike_survive(spark):
+    # Half of all documents are too short, whatever their host; one host has nothing else.
+    rows = spark.range(6000).select(F.concat(F.lit("h"), F.floor(F.sqrt("id") * 25)).alias("host"), (F.xxhash64("id") % 2 == 0).alias("short"))
+    rows = rows.unionByName(spark.range(300).select(F.lit("bad").alias("host"), F.lit(True).alias("short")))
+    measured = rows.select("host", F.when(F.col("short"), 10).otherwise(90).alias("n_words"), *[F.lit(0).alias(m) for m in host_rules.MEASURES if m != "n_words"])
+    assert [r["host"] for r in host_rules.failing_hosts(measured, 0.8).collect()] == ["bad"]
+
+
 def test_url_rules_and_model(spark):
     urls = ["https://WWW.Example.com/en/1?q", "http://a.example.com/en/", "http://x.net/es/1", "http://x.net/de/1#a", "http://notcom/", None, "no scheme",
             "http://free-casino-pills.org/x", "http://history-library.org/x"]
