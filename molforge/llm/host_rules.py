@@ -97,12 +97,13 @@ def failing_hosts(measured: DataFrame, most_failures: float) -> DataFrame:
     counts = (measured.where("host IS NOT NULL").groupBy("host")
               .agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.expr(rule)).alias(name) for name, rule in HOST_RULES.items()])
               .checkpoint())
-    summary = counts.agg(F.sum("n").alias("n"), F.avg(1 / F.col("n")).alias("one_of"), *[x for name in HOST_RULES for x in (
-        F.sum(name).alias(name), F.var_pop(F.col(name) / F.col("n")).alias(f"{name}_var"))]).first()
+    summary = counts.agg(F.sum("n").alias("n"), F.count("n").alias("hosts"), *[x for name in HOST_RULES for x in (
+        F.sum(name).alias(name), F.sum(F.col(name) ** 2 / F.col("n")).alias(f"{name}_squares"))]).first()
     rejected = F.lit(False)
     for name in HOST_RULES if summary["n"] else ():
-        mean, spread = summary[name] / summary["n"], summary[f"{name}_var"]
-        chance = mean * (1 - mean) * summary["one_of"]  # hosts of few documents differ by so much even if all are alike
+        mean = summary[name] / summary["n"]
+        spread = summary[f"{name}_squares"] / summary["n"] - mean ** 2  # hosts count by their documents
+        chance = mean * (1 - mean) * summary["hosts"] / summary["n"]  # so much even if all hosts are alike
         strength = beta_strength(mean, spread - chance)
         rejected |= (F.col(name) + strength * mean) / (F.col("n") + strength) > most_failures
     return counts.where(rejected).select("host")
