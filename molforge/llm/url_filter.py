@@ -20,9 +20,9 @@ SIZES = (3, 4)
 
 #: Names of hosts to block and to allow, from which a small labelled table is made.
 BLOCKED = """
-    cheap-pills buy-cheap-meds discount-pills pills-online diet-pills cheap-viagra cheap-watches replica-bags casino-win
+    buy-cheap-meds discount-pills pills-online diet-pills cheap-viagra cheap-watches replica-bags
     best-casino free-casino casino-slots casino-bonus online-poker poker-win bet-and-win jackpot-win win-big-money
-    spam-farm spam-links spam-blog link-farm content-farm ads-track ads-server track-clicks click-ads adult-cams adult-chat
+    spam-links spam-blog link-farm content-farm ads-server track-clicks click-ads adult-cams adult-chat
     xxx-videos sex-dating payday-loans fast-loans free-money crypto-doubler miracle-cure free-download-crack serial-keygen
 """.split()
 ALLOWED = """
