@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,13 +91,15 @@ def link_texts(df: DataFrame, text: str = "text", key: str = "doc_id", threshold
     ship_package(spark)
     checkpoint_dir(spark)
     rows = df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    texts, groups = _candidates(rows, threshold, n)
-    sets = _stored_sets(rows, texts, groups, n)
+    frequent = spark.sparkContext.broadcast(_frequent_shingles(rows.select("text"), n))
+    texts, groups = _candidates(rows, frequent, threshold, n)
+    sets = _stored_sets(rows, texts, groups, n, frequent)
+    frequent.destroy()
 
     connected, links, unsure = _connect(groups, sets, threshold)
     unsure = stored(_apart(unsure, connected))
     if not unsure.isEmpty():
-        whole = _stored_sets(rows, texts, unsure.select(F.explode(F.array("a", "b")).alias("id")), n, whole=True)
+        whole = _stored_sets(rows, texts, unsure.select(F.explode(F.array("a", "b")).alias("id")), n)
         exact = _compared(unsure, whole, threshold, whole=True).select("a", "b")
         connected = connected_components(links.unionAll(stored(exact)))
     known = texts.join(connected, texts["id"] == connected["node"], "left").select("key", "n", F.coalesce("component", "id").alias("component"))
@@ -106,21 +109,41 @@ def link_texts(df: DataFrame, text: str = "text", key: str = "doc_id", threshold
         F.col("key").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("key").isNotNull(), linked).alias("component_id"))
 
 
-def _candidates(rows: DataFrame, threshold: int, n: int) -> tuple[DataFrame, DataFrame]:
+def _contained(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``tokens`` are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(tokens), bool)
+    return known[np.minimum(np.searchsorted(known, tokens), len(known) - 1)] == tokens
+
+
+def _repeated_signatures(signed: DataFrame) -> DataFrame:
+    """The first 44 bits (``sign_key``) of all signatures that stand in ``signs`` more than once.
+
+    Signatures travel as sorted arrays, one for each value of the first 12 bits, of which each number
+    holds only the next 32 bits. Different signatures may begin alike, which makes a group with one member.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.sort(batch.column(0).flatten().to_numpy().view(np.uint64) >> np.uint64(20))
+            parts, starts = np.unique(keys >> np.uint64(32), return_index=True)
+            ends = np.append(starts, len(keys)).astype(np.int32)
+            codes = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.astype(np.uint32).view(np.int32)))
+            yield pa.record_batch({"part": parts.astype(np.int32), "codes": codes})
+
+    packed = signed.select("signs").mapInArrow(pack, "part int, codes array<int>").repartition("part")
+    key = F.shiftleft(F.col("part").cast("long"), 32) + F.col("code").cast("long").bitwiseAND(0xFFFFFFFF)
+    return (packed.select("part", F.explode("codes").alias("code")).groupBy("part", "code").count()
+            .where("count > 1").select(key.alias("sign_key")))
+
+
+def _candidates(rows: DataFrame, frequent: Broadcast, threshold: int, n: int) -> tuple[DataFrame, DataFrame]:
     """Each text's key, set size ``n`` and set ``id``; and which sets have which shared signature.
     The ``weight`` of a set is the number of its shared signatures.
 
     Exact copies are set aside first, so only signatures of different sets count as shared.
     """
-    frequent = rows.sparkSession.sparkContext.broadcast(_frequent_shingles(rows.select("text"), n))
-
     def sign(column: pa.Array) -> pa.Array:
-        known = frequent.value
-        found = []
-        for tokens in text_sets(column, n):
-            place = np.searchsorted(known, tokens)
-            is_frequent = known[np.minimum(place, len(known) - 1)] == tokens if len(known) else np.zeros(len(tokens), bool)
-            found.append((len(tokens), set_id(tokens), signatures(tokens, is_frequent, threshold)))
+        found = [(len(tokens), set_id(tokens), signatures(tokens, _contained(tokens, frequent.value), threshold)) for tokens in text_sets(column, n)]
         ends = np.cumsum([0, *(len(s) for _, _, s in found)]).astype(np.int32)
         signs = np.concatenate([np.zeros(0, np.uint64), *(s for _, _, s in found)]).view(np.int64)
         ids = np.concatenate([np.zeros(0, np.uint64), *(i for _, i, _ in found)]).view(np.int64)
@@ -129,33 +152,38 @@ def _candidates(rows: DataFrame, threshold: int, n: int) -> tuple[DataFrame, Dat
 
     signed = (rows.select("key", F.arrow_udf(sign, "struct<n: long, id: long, signs: array<long>>")("text").alias("s"))
               .select("key", "s.*").checkpoint())
-    frequent.destroy()
     comparable = signed.where("key IS NOT NULL AND n > 0")
     copied = comparable.groupBy("id").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
     copies = comparable.select("id", "key").join(copied, "id").where("key != first").select("id", "key").distinct().checkpoint()
     single = comparable.join(broadcast_if_small(copies), ["id", "key"], "left_anti")
-    postings = single.select(F.explode("signs").alias("sign"), "id", "n")
-    shared = postings.groupBy("sign").count().where("count > 1").select("sign").checkpoint()
-    groups = postings.join(broadcast_if_small(shared), "sign").distinct().checkpoint()
+    shared = _repeated_signatures(single).checkpoint()
+    postings = single.select(F.explode("signs").alias("sign"), "id", "n").withColumn("sign_key", F.shiftrightunsigned("sign", 20))
+    groups = postings.join(broadcast_if_small(shared), "sign_key").select("sign", "id", "n").distinct().checkpoint()
     # Near copies share many signatures; one is enough for all that the same sets share.
     alike = (groups.groupBy("sign").agg(F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
-             .groupBy("x", "y").agg(F.min("sign").alias("sign")).select("sign"))
+             .groupBy("x", "y").agg(F.min("sign").alias("sign")).select("sign").checkpoint())
     central = groups.groupBy("id").agg(F.count(F.lit(1)).alias("weight"))
-    return signed.select("key", "n", "id").checkpoint(), groups.join(alike, "sign").join(central, "id").checkpoint()
+    return signed.select("key", "n", "id").checkpoint(), groups.join(broadcast_if_small(alike), "sign").join(central, "id").checkpoint()
 
 
-def _stored_sets(rows: DataFrame, texts: DataFrame, groups: DataFrame, n: int, whole: bool = False) -> DataFrame:
-    """The sets whose ``id`` is in ``groups``: ``id`` and ``tokens``.
+def _stored_sets(rows: DataFrame, texts: DataFrame, groups: DataFrame, n: int, frequent: Broadcast | None = None) -> DataFrame:
+    """The sets whose ``id`` is in ``groups``: ``id`` and ``tokens``, which are whole hashes.
 
-    Half of each hash is enough to compare most sets, and takes half the disk. It takes two tokens
+    With ``frequent`` shingles given, tokens are only 31 bits of each hash and a sign: negative for rare
+    shingles. That is enough to compare most sets, and takes half the disk. It takes two tokens
     for one about once in ten thousand pairs of sets with 500 tokens.
     """
+    whole = frequent is None
     kind = "long" if whole else "int"
 
+    def short(tokens: np.ndarray) -> np.ndarray:
+        rare = ~_contained(tokens, frequent.value)
+        return (tokens.astype(np.uint32) >> np.uint32(1) | rare.astype(np.uint32) << np.uint32(31)).view(np.int32)
+
     def store(column: pa.Array) -> pa.Array:
         sets = list(text_sets(column, n))
         ids = np.concatenate([np.zeros(0, np.uint64), *map(set_id, sets)]).view(np.int64)
-        tokens = [s.view(np.int64) if whole else s.astype(np.uint32).view(np.int32) for s in sets]
+        tokens = [s.view(np.int64) if whole else short(s) for s in sets]
         return pa.StructArray.from_arrays([pa.array(ids), pa.array(tokens, pa.list_(pa.int64() if whole else pa.int32()))], ["id", "tokens"])
 
     examples = (texts.join(groups.select("id").distinct(), "id", "left_semi").where("key IS NOT NULL")
@@ -243,7 +271,8 @@ def _alike_differences(members: DataFrame, sets: DataFrame, threshold: int) -> D
     """
     both = _side_by_side(members.select(F.col("leader").alias("a"), F.col("id").alias("b")), sets)
     differing = stored(both.select(F.col("a").alias("leader"), F.col("b").alias("id"),
-                                   F.concat(F.array_except("left", "right"), F.array_except("right", "left")).alias("tokens")))
+                                   F.sort_array(F.concat(F.array_except("left", "right"), F.array_except("right", "left"))).alias("tokens")))
+    differing = differing.join(_with_early_match(differing, members, threshold), ["leader", "id"], "left_semi")
     tokens = differing.select("leader", "id", F.size("tokens").alias("d"), F.explode("tokens").alias("token"))
     common = tokens.groupBy("leader", "token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     shared = tokens.join(common, ["leader", "token"])
@@ -259,11 +288,35 @@ def _alike_differences(members: DataFrame, sets: DataFrame, threshold: int) -> D
             .where((2 * F.col("place") <= apart + F.col("d") - F.col("d2")) & (2 * F.col("place2") <= apart + F.col("d2") - F.col("d"))))
 
 
-def _side_by_side(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The tokens of both sets of each pair (``a``, ``b``), as ``left`` and ``right``."""
-    pairs = broadcast_if_small(pairs, 500_000)
-    left, right = (sets.join(pairs, sets["id"] == pairs[end]).select("a", "b", F.col("tokens").alias(name)) for end, name in (("a", "left"), ("b", "right")))
-    return left.join(right, ["a", "b"])  # by pair, so that a set in many pairs is spread over all tasks
+def _with_early_match(differing: DataFrame, members: DataFrame, threshold: int) -> DataFrame:
+    """The members (``leader``, ``id``) that share one of their first differences from the leader with another member.
+
+    In any order of differences, those of similar sets have one in common that is no further down than the
+    number of tokens in which the sets may differ. Rare shingles come first here, so texts that
+    have only a frequent passage in common are left out.
+    """
+    most = F.floor(F.col("n") * (100 - threshold) / threshold).cast("int") + 1
+    first = differing.join(members.select("leader", "id", "n"), ["leader", "id"]).select("leader", "id", F.explode(F.slice("tokens", F.lit(1), most)).alias("token"))
+    common = first.groupBy("leader", "token").count().where("count > 1")
+    return stored(first.join(common, ["leader", "token"], "left_semi").select("leader", "id").distinct())
+
+
+def _side_by_side(pairs: DataFrame, sets: DataFrame, together: int = 256) -> DataFrame:
+    """The tokens of both sets of each pair (``a``, ``b``), as ``left`` and ``right``, in either order.
+
+    A set in many pairs is sent once for about ``together`` of them, not for each.
+    """
+    used = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("pairs")))
+    in_pairs = [broadcast_if_small(used.select(F.col("id").alias(end), F.col("pairs").alias(f"pairs_{end}"))) for end in "ab"]
+    a_is_hub = F.col("pairs_a") >= F.col("pairs_b")
+    dealt = stored(pairs.select("a", "b").join(in_pairs[0], "a").join(in_pairs[1], "b")
+                   .select("a", "b", F.when(a_is_hub, F.col("a")).otherwise(F.col("b")).alias("hub"), F.when(a_is_hub, F.col("b")).otherwise(F.col("a")).alias("id"),
+                           F.ceil(F.greatest("pairs_a", "pairs_b") / together).alias("parts"))
+                   .withColumn("part", F.pmod(F.xxhash64("id"), "parts")).drop("parts"))
+    hubs = stored(dealt.select(F.col("hub").alias("id"), "part").distinct())
+    left = sets.join(broadcast_if_small(hubs, 500_000), "id").select(F.col("id").alias("hub"), "part", F.col("tokens").alias("left"))
+    right = sets.join(broadcast_if_small(dealt, 500_000), "id").select("a", "b", "hub", "part", F.col("tokens").alias("right"))
+    return left.join(right, ["hub", "part"]).select("a", "b", "left", "right")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, threshold: int, whole: bool = False) -> DataFrame:
