@@ -23,26 +23,35 @@ PHRASES = {
     "boost software license": "bsl", "all rights reserved": "proprietary",
 }
 _TAG = "spdx license identifier"
-#: Beginnings of licence identifiers in expressions, and their labels.
+#: Licence identifiers in expressions, without version, and their labels.
 IDENTIFIERS = {
     "agpl": "agpl", "apache": "apache", "bsd": "bsd", "bsl": "bsl", "cc-by-nc-nd": "cc-by-nc-nd", "cc-by-nc-sa": "cc-by-nc-sa",
     "cc-by-nc": "cc-by-nc", "cc-by-nd": "cc-by-nd", "cc-by-sa": "cc-by-sa", "cc-by": "cc-by", "cc0": "cc0", "epl": "epl", "gpl": "gpl",
     "isc": "isc", "lgpl": "lgpl", "mit": "mit", "mpl": "mpl", "unlicense": "unlicense",
 }
+#: Exceptions, without version, that let users of software under a licence of ``SHARE_ALIKE`` choose their own licence.
+EXCEPTIONS = {
+    "autoconf-exception", "bison-exception", "classpath-exception", "font-exception", "gcc-exception", "libtool-exception",
+    "linux-syscall-note", "llvm-exception", "openjdk-assembly-exception", "wxwindows-exception",
+}
+SHARE_ALIKE = {"agpl", "gpl", "lgpl"}
 #: Licences under which a text may be used freely.
 FREE = {"apache", "bsd", "bsl", "cc-by", "cc0", "isc", "mit", "unlicense"}
 
 _SEPARATORS = bytes(0x20 if b <= 0x2F or 0x3A <= b <= 0x60 or 0x7B <= b <= 0x7F else b for b in range(256))
 _EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)")
 _TOKEN = re.compile(r"[a-z0-9.+-]+|[()]")
+#: What may follow an identifier's name: a version, its kind or country, and a plus sign.
+_VERSION = re.compile(r"((-v?|v)\d[\d.]*(-clause|-only|-or-later|-[a-z]{2})?)?\+?$")
 _BINDING = {"or": 1, "and": 2, "with": 3}
 
 
 def evaluate(expression: str) -> tuple[set[str], bool] | None:
     """The labels in a lower-case licence expression, and whether it allows free use.
 
-    ``or`` leaves the choice, ``and`` asks for both sides, and ``with`` adds an exception that
-    frees users of the licensed code. Operators move to a second stack until one that
+    ``or`` leaves the choice, ``and`` asks for both sides, and ``with`` adds an exception, which
+    allows free use if it is one of ``EXCEPTIONS`` and the licence one of ``SHARE_ALIKE``. Unknown
+    identifiers have no label and allow nothing. Operators move to a second stack until one that
     binds less tightly comes. Words after a complete expression end it; None if there is none.
     """
     values: list[tuple[set[str], bool]] = []
@@ -50,7 +59,11 @@ def evaluate(expression: str) -> tuple[set[str], bool] | None:
 
     def reduce() -> None:
         operator, (right, free), (left, was) = operators.pop(), values.pop(), values.pop()
-        values.append((left | right, was or free if operator == "or" else was and free if operator == "and" else True))
+        if operator == "with":
+            free = was or free and left != set() and left <= SHARE_ALIKE
+        else:
+            free = was or free if operator == "or" else was and free
+        values.append((left | right, free))
 
     operand = True
     for token in _TOKEN.findall(expression):
@@ -66,9 +79,12 @@ def evaluate(expression: str) -> tuple[set[str], bool] | None:
             operators.append(token)
             operand = True
         elif operand and token not in "()" and token not in _BINDING:
-            exception = bool(operators) and operators[-1] == "with"
-            label = next((v for k, v in sorted(IDENTIFIERS.items(), reverse=True) if token.startswith(k)), None)
-            values.append((set() if exception or not label else {label}, label in FREE))
+            name = _VERSION.sub("", token.rstrip(".-"), count=1)
+            label = IDENTIFIERS.get(name)
+            if operators and operators[-1] == "with":
+                values.append((set(), name in EXCEPTIONS))
+            else:
+                values.append(({label} if label else set(), label in FREE))
             operand = False
         else:
             break

@@ -152,7 +152,13 @@ def test_toxic_words_are_learned(spark, odd_texts):
 @pytest.mark.parametrize("expression, labels, free", [
     ("mit or gpl-2.0-only and apache-2.0", {"mit", "gpl", "apache"}, True),
     ("(mit or gpl-2.0-only) and gpl-3.0", {"mit", "gpl"}, False),
-    ("gpl-2.0 with classpath-exception-2.0 and mit", {"gpl", "mit"}, True)])
+    ("gpl-2.0 with classpath-exception-2.0 and mit", {"gpl", "mit"}, True),
+    ("gpl-2.0 with anything", {"gpl"}, False),
+    ("cc-by-nc-4.0 with classpath-exception-2.0", {"cc-by-nc"}, False),
+    ("mit with anything", {"mit"}, True),
+    ("mitre-thing", set(), False),
+    ("bsd-3-clause or cc0-1.0 or cc0 or lgpl-2.1-or-later", {"bsd", "cc0", "lgpl"}, True),
+    ("gpl-3.0+ and cc-by-sa-3.0-de and gplv2.", {"gpl", "cc-by-sa"}, False)])
 def test_licence_expressions(expression, labels, free):
     assert licenses.evaluate(expression) == (labels, free)
     assert licenses.evaluate("mit and") is None and licenses.evaluate("") is None and licenses.evaluate("(mit") is None
