@@ -64,16 +64,15 @@ def masked_loss(spark: SparkSession, location: str) -> DataFrame:
 
 def align_predictions(spark: SparkSession, location: str) -> DataFrame:
     """A full stand-in score vector per training molecule (one proba per task, as a model
-    emits it), reduced to the measured cells by looking up each cell's task position."""
-    from molforge.operators.labels import observed_labels
+    emits it), reduced to the measured cells by looking up each cell's task position.
 
+    Labels and scores stand in one row, so only measured cells leave it."""
     ts = training_set(spark, location)
-    tids = [r["tid"] for r in ts.tasks.orderBy("task_idx").select("tid").collect()]
-    tid_array = F.array(*[F.lit(t) for t in tids]) if tids else F.array().cast("array<bigint>")
-    vectors = ts.training.select("molregno", F.transform(
-        tid_array, lambda t: (F.pmod(F.col("molregno") * 37 + t * 11, F.lit(64)) / 64.0).cast("double"))
-        .alias("probas"))
-    observed = observed_labels(ts.label_vectors, ts.tasks)
-    return (observed.join(vectors, "molregno")
-            .select("molregno", "target_public_id", "label",
-                    F.element_at("probas", F.col("task_idx") + 1).alias("proba")))
+    tids = F.array_sort(F.collect_list(F.struct("task_idx", "tid")))
+    scores = F.transform("tids", lambda t: (F.pmod(F.col("molregno") * 37 + t["tid"] * 11, F.lit(64)) / 64.0).cast("double"))
+    vectors = ts.label_vectors.select("molregno", "labels", ts.tasks.agg(tids).scalar().alias("tids"))
+    cells = F.transform(F.arrays_zip(F.col("labels").alias("label"), scores.alias("proba")), lambda c, i: F.struct(
+        i.alias("task_idx"), c["label"].cast("int").alias("label"), c["proba"].alias("proba")))
+    measured = vectors.select("molregno", F.inline(F.filter(cells, lambda c: c["label"] >= 0)))
+    return (measured.join(ts.tasks.select("task_idx", "target_public_id"), "task_idx")
+            .select("molregno", "target_public_id", "label", "proba"))
