@@ -35,6 +35,12 @@ def test_array_ranking_equals_window_ranking(spark):
     assert "Exchange hashpartitioning" not in ranked._jdf.queryExecution().executedPlan().toString()
 
 
+def test_first_ranks_only(spark):
+    tasks = spark.createDataFrame([(0, "T9"), (1, "T1"), (2, "T5")], "task_idx int, target_public_id string")
+    vectors = spark.createDataFrame([(1, [0.5, 0.5, 0.9]), (2, [0.0, 1.0, 0.0]), (3, None)], "compound_id long, scores array<double>")
+    assert sorted(map(tuple, S.rank_vectors(vectors, tasks, k=2).collect())) == [(1, "T1", 0.5, 2), (1, "T5", 0.9, 1), (2, "T1", 1.0, 1), (2, "T5", 0.0, 2)]
+
+
 def test_stored_model_scores_the_same_and_refuses_other_settings(spark, tmp_path):
     params, path = N.init_params(64, 2, 3), str(tmp_path)
     tasks = spark.createDataFrame([(0, "B"), (1, "A")], "task_idx int, target_public_id string")
