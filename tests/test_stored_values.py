@@ -1,6 +1,7 @@
 """What is written comes back, and ranking inside arrays equals ranking by window."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from molforge.operators import network as N
 from molforge.operators import screening as S
@@ -41,6 +42,12 @@ def test_first_ranks_only(spark):
     assert sorted(map(tuple, S.rank_vectors(vectors, tasks, k=2).collect())) == [(1, "T1", 0.5, 2), (1, "T5", 0.9, 1), (2, "T1", 1.0, 1), (2, "T5", 0.0, 2)]
 
 
+def test_percentages_round_like_decimals(spark):
+    cells = spark.range(0, 100_001).select((F.col("id") / 100_000).alias("p")).union(spark.range(0, 65).select(F.col("id") / 64))
+    exact = F.concat(F.format_string("%.1f", F.round(F.col("p") * 100, 1)), F.lit("%"))
+    assert cells.where(S.percentage(F.col("p")) != exact).count() == 0
+
+
 def test_stored_model_scores_the_same_and_refuses_other_settings(spark, tmp_path):
     params, path = N.init_params(64, 2, 3), str(tmp_path)
     tasks = spark.createDataFrame([(0, "B"), (1, "A")], "task_idx int, target_public_id string")
