@@ -48,6 +48,14 @@ def test_percentages_round_like_decimals(spark):
     assert cells.where(S.percentage(F.col("p")) != exact).count() == 0
 
 
+def test_scores_of_given_tasks_only(spark):
+    params = N.init_params(64, 3, 3)
+    rows = spark.createDataFrame([(0, 1, [3, 9], [2, 0]), (0, 2, [], []), (0, 3, [5], [1])], "model_id int, molregno long, fingerprint array<int>, tasks array<int>")
+    every = {r["molregno"]: r["probas"] for r in N.score(spark, {0: params}, rows, 64).collect()}
+    some = {r["molregno"]: r["probas"] for r in N.score(spark, {0: params}, rows, 64, tasks_col="tasks").collect()}
+    assert some == {1: [every[1][2], every[1][0]], 2: [], 3: [every[3][1]]}
+
+
 def test_stored_model_scores_the_same_and_refuses_other_settings(spark, tmp_path):
     params, path = N.init_params(64, 2, 3), str(tmp_path)
     tasks = spark.createDataFrame([(0, "B"), (1, "A")], "task_idx int, target_public_id string")

@@ -58,3 +58,13 @@ def test_library_report_counts_each_compound_once(spark, data_dir):
     total = report.agg(F.sum("compounds")).first()[0]
     distinct = screen.select("compound_id").distinct().count()
     assert total == distinct
+
+
+def test_measured_labels_become_dense_ones(spark):
+    from molforge.operators import labels as L
+
+    cells = spark.createDataFrame([(1, 2, 1), (1, 0, 0), (3, 1, 1)], "molregno long, task_idx int, active int")
+    molecules = spark.createDataFrame([(1,), (2,), (3,)], "molregno long")
+    measured = L.measured_labels(cells, molecules)
+    assert sorted(map(tuple, measured.collect())) == [(1, [0, 2], [0.0, 1.0]), (2, [], []), (3, [1], [1.0])]
+    assert sorted(map(tuple, L.dense_labels(measured, 3).collect())) == [(1, [0.0, -1.0, 1.0]), (2, [-1.0] * 3), (3, [-1.0, 1.0, -1.0])]
