@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from molforge.llm.jaccard_join import link_texts, packed, shared_tokens, text_sets
-from molforge.llm.joins import connected_components
+from molforge.llm.jaccard_join import _compared, link_texts, packed, shared_tokens, text_sets
+from molforge.llm.joins import connected_components, small_batches
 from molforge.llm.revisits import canonical_url, resolve_revisits
 
 
@@ -85,6 +85,25 @@ def test_odd_rows_are_linked(spark, odd_texts):
         link_texts(odd_texts, threshold=50)
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    sizes = lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches)
+    texts = spark.range(0, 9000, 1, 1).select(F.repeat(F.lit("word "), 400).alias("text"))
+    with small_batches(spark):
+        inside = [r[0] for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert len(inside) > 2 and max(inside) < 9_000_000
+    assert len(texts.mapInArrow(sizes, "size long").collect()) == 1
+
+
+def test_each_pair_is_compared_by_one_python_step(spark):
+    """Further steps, such as one for the filter, would take workers and memory of their own."""
+    sets = {i: np.arange(i, i + 100, dtype=np.int32) * 1_000_003 for i in (1, 2, 90)}
+    stored = spark.createDataFrame([(i, bytearray(packed(s))) for i, s in sets.items()], "id long, tokens binary")
+    found = _compared(spark.createDataFrame([(1, 2), (1, 90)], "a long, b long"), stored, 75)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, True)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("MapInArrow|ArrowEvalPython", plan)) == 1
+
+
 def test_canonical_urls(spark):
     urls = ["HTTP://www.A.org:80/x/?b=2&utm_source=q&a=1#top", "https://a.org/x?a=1&b=2", "a.org", None]
     got = [r[0] for r in spark.createDataFrame([(u,) for u in urls], "u string").select(canonical_url(F.col("u"))).collect()]
