@@ -1,11 +1,12 @@
 """Structure queries against a direct, single-process reading of the same strings."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from molforge.operators.chemistry import MoleculeGraphs
+from molforge.operators.chemistry import MOLECULES, MoleculeGraphs, Molecules, circular_ids
 
 TOKEN = re.compile(r"\[[^\]]+\]|Br|Cl|[BCNOPSFIbcnops*]|%\d\d|\d|[-=#:/\\.()]")
 LIMITS = {"B": 3, "C": 4, "N": 3, "O": 2, "P": 5, "S": 6, "F": 1, "Cl": 1, "Br": 1, "I": 1,
@@ -181,3 +182,22 @@ def test_fingerprint_ignores_atom_order(spark):
     fps = {r["molregno"]: r["on_bits"] for r in MoleculeGraphs(df).fingerprints(2, 1024).collect()}
     assert fps[1] == fps[2] and fps[3] == fps[4] and fps[1] != fps[3]
     assert all(0 <= b < 1024 for v in fps.values() for b in v)
+
+
+def test_atom_ids_are_the_hashes_that_spark_gives(spark):
+    # Ethanol, made up of properties and neighbours by hand: element, aromatic, charge, isotope, bonds, hydrogens, in a ring.
+    atoms = [("C", 1, 3), ("C", 2, 2), ("O", 1, 1)]
+    hashed = lambda *values: spark.range(1).select(F.xxhash64(*values)).first()[0]
+    first = [hashed(F.lit(e), F.lit(False), F.lit(0), F.lit(0), F.lit(n).cast("long"), F.lit(h).cast("long"), F.lit(False)) for e, n, h in atoms]
+    near = [[first[1]], sorted([first[0], first[2]]), [first[1]]]
+    second = [hashed(F.lit(1), F.lit(i).cast("long"), F.array(*[F.struct(F.lit("single"), F.lit(x).cast("long")) for x in n])) for i, n in zip(first, near)]
+    got = circular_ids(Molecules(["CCO"]), 1)
+    assert [ids.view("int64").tolist() for ids in got] == [first, second]
+
+
+def test_a_molecule_takes_far_less_than_a_millisecond():
+    texts = [s for s in SAMPLES if s and parse(s)[0] is None] * 500
+    start = time.process_time()
+    for a in range(0, len(texts), MOLECULES):
+        circular_ids(Molecules(texts[a:a + MOLECULES]), 2)
+    assert time.process_time() - start < 0.0003 * len(texts)
