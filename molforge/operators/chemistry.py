@@ -172,7 +172,7 @@ def _among(keys: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
     return sorted_keys[at] == keys
 
 
-def _neighbourhoods(m: Molecules, radius: int) -> tuple[np.ndarray, dict]:
+def atom_surroundings(m: Molecules, radius: int) -> tuple[np.ndarray, dict]:
     """For each radius and atom, the atoms within it: pairs of atoms, widened by one bond at a time."""
     (atom, other, _), n = m.ends, max(1, len(m.kind))
     degree = np.bincount(atom, minlength=len(m.kind))
@@ -272,7 +272,7 @@ class MoleculeGraphs:
 
     def neighbourhoods(self, radius: int = 2) -> DataFrame:
         """For each atom and r in 0..radius, the atoms within r bonds and the number of bonds among them."""
-        return self._table("atom_idx int, r int, atoms array<int>, n_bonds int", lambda m: _neighbourhoods(m, radius))
+        return self._table("atom_idx int, r int, atoms array<int>, n_bonds int", lambda m: atom_surroundings(m, radius))
 
     def fingerprints(self, radius: int = 2, fp_size: int = 1024) -> DataFrame:
         """Circular fingerprint per valid structure as sorted on-bit positions."""

@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from molforge.operators.chemistry import MOLECULES, MoleculeGraphs, Molecules, circular_ids
+from molforge.operators.chemistry import MOLECULES, MoleculeGraphs, Molecules, atom_surroundings, circular_ids
 
 TOKEN = re.compile(r"\[[^\]]+\]|Br|Cl|[BCNOPSFIbcnops*]|%\d\d|\d|[-=#:/\\.()]")
 LIMITS = {"B": 3, "C": 4, "N": 3, "O": 2, "P": 5, "S": 6, "F": 1, "Cl": 1, "Br": 1, "I": 1,
@@ -201,3 +201,15 @@ def test_a_molecule_takes_far_less_than_a_millisecond():
     for a in range(0, len(texts), MOLECULES):
         circular_ids(Molecules(texts[a:a + MOLECULES]), 2)
     assert time.process_time() - start < 0.0003 * len(texts)
+
+
+def test_neighbourhoods_of_an_atom_take_far_less_than_a_millisecond():
+    texts = [s for s in SAMPLES if s and parse(s)[0] is None] * 500
+    start = time.process_time()
+    atoms = 0
+    for a in range(0, len(texts), MOLECULES):
+        molecules = Molecules(texts[a:a + MOLECULES])
+        of, found = atom_surroundings(molecules, 2)
+        assert len(of) == len(found["atoms"]) == 3 * molecules.size.sum()
+        atoms += molecules.size.sum()
+    assert time.process_time() - start < 0.0001 * atoms
