@@ -68,3 +68,14 @@ def test_measured_labels_become_dense_ones(spark):
     measured = L.measured_labels(cells, molecules)
     assert sorted(map(tuple, measured.collect())) == [(1, [0, 2], [0.0, 1.0]), (2, [], []), (3, [1], [1.0])]
     assert sorted(map(tuple, L.dense_labels(measured, 3).collect())) == [(1, [0.0, -1.0, 1.0]), (2, [-1.0] * 3), (3, [-1.0, 1.0, -1.0])]
+
+
+def test_wide_labels_are_made_without_a_pivot(spark):
+    from molforge.operators import labels as L
+
+    cells = spark.createDataFrame([(1, "T.a", 0, 1), (1, "T c", 2, 0), (3, "T,b", 1, 1)], "molregno long, target_public_id string, task_idx int, active int")
+    training = spark.createDataFrame([(1, "C"), (2, "N"), (3, "O")], "molregno long, canonical_smiles string")
+    wide = L.wide_label_table(training, cells, ["T.a", "T,b", "T c"])
+    assert wide.columns == ["molregno", "canonical_smiles", "T.a", "T,b", "T c"]
+    assert sorted(map(tuple, wide.collect())) == [(1, "C", 1, -1, 0), (2, "N", -1, -1, -1), (3, "O", -1, 1, -1)]
+    assert "pivotfirst" not in wide._jdf.queryExecution().executedPlan().toString().lower()  # its memory grows with the targets
