@@ -69,3 +69,11 @@ def test_stored_model_scores_the_same_and_refuses_other_settings(spark, tmp_path
     for settings in ((32, 2), (64, 3), (64, 2, "other")):
         with pytest.raises(ValueError):
             score_fingerprints(spark, model, bits, *settings)
+
+
+def test_csv_files_stay_small_enough_for_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("molforge.sources.io.CSV_CELLS", 200)
+    frame = spark.range(1000, numPartitions=1).selectExpr("id", "id * 2 AS twice")
+    write_csv(frame, str(tmp_path / "small"))
+    assert len(list((tmp_path / "small").glob("*.csv"))) == 10
+    assert read_csv(spark, str(tmp_path / "small"), frame.schema).exceptAll(frame).count() == 0
